@@ -64,7 +64,7 @@ def point_in_polygon(px: Column, py: Column, edges: Column) -> Column:
         F.lit(0),
         lambda acc, e: acc
         + F.when(
-            ((e.y1 > py) != (e.y2 > py)) & (px < e.x1 + (py - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)),
+            ((e.y1 > py) != (e.y2 > py)) & F.coalesce(px < e.x1 + F.try_divide((py - e.y1) * (e.x2 - e.x1), e.y2 - e.y1), F.lit(False)),
             1,
         ).otherwise(0),
     )
@@ -115,12 +115,12 @@ def with_clip(df: DataFrame, seg: str, edges: str, eps: float, inside: str, boun
 
     def cross_t(e):
         den = dxc * (e.y2 - e.y1) - dyc * (e.x2 - e.x1)
-        t = ((e.x1 - s.x1) * (e.y2 - e.y1) - (e.y1 - s.y1) * (e.x2 - e.x1)) / den
-        u = ((e.x1 - s.x1) * dyc - (e.y1 - s.y1) * dxc) / den
+        t = F.try_divide((e.x1 - s.x1) * (e.y2 - e.y1) - (e.y1 - s.y1) * (e.x2 - e.x1), den)
+        u = F.try_divide((e.x1 - s.x1) * dyc - (e.y1 - s.y1) * dxc, den)
         return F.when((F.abs(den) > 0) & (u >= 0) & (u <= 1) & (t > 0) & (t < 1), t)
 
     def proj_t(ex, ey):
-        t = ((ex - s.x1) * dxc + (ey - s.y1) * dyc) / l2
+        t = F.try_divide((ex - s.x1) * dxc + (ey - s.y1) * dyc, l2)
         close = point_seg_dist2(ex, ey, s.x1, s.y1, s.x2, s.y2) <= e2
         return F.when(close & (t > 0) & (t < 1), t)
 
