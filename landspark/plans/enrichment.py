@@ -58,7 +58,13 @@ def classify(base: DataFrame, counts: DataFrame, lengths: DataFrame, served: Dat
 
 def enrich_frame(plots: DataFrame, plot_sh: DataFrame, infra: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """plot_enrichment over the given plot rows and (possibly moved) plot shapes."""
-    buildings, roads, served = feature_inputs(infra, params)
+    return enrich_with(plots, plot_sh, *feature_inputs(infra, params), params=params)
+
+
+def enrich_with(
+    plots: DataFrame, plot_sh: DataFrame, buildings: DataFrame, roads: DataFrame, served: DataFrame, params: Params = DEFAULT
+) -> DataFrame:
+    """plot_enrichment from prepared building and road shapes and the served schemes."""
     hits = building_hits(plot_sh, buildings, params)
     counts = hits.groupBy("plot_id").agg(F.count(F.lit(1)).alias("building_count"))
     lengths = road_clips(plot_sh, roads, params).groupBy("plot_id").agg(F.sum("clip_m").alias("road_length_m"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -21,17 +22,40 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir`` (or set on the context), or None."""
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d and not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d or None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse by several later stages.
+
+    With a shared checkpoint folder the rows are written there and the lineage
+    is cut (a lost executor costs a re-read, not a recomputation, and later
+    plans stay small). Without one the rows are persisted in memory and on
+    disk, recomputed from lineage if a block is lost.
+    """
+    if shared_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Raises when it is unset: jobs that cut lineage or keep stream state need a
     folder every executor can reach, which only the deployment can name.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = shared_checkpoint_dir(spark)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return d
