@@ -7,6 +7,12 @@ equi-join that Catalyst plans and AQE can split when a cell is dense. A pair
 whose boxes overlap in several shared cells is kept only in its reference
 cell, the cell holding (max xmin, max ymin) of the two boxes (Dittrich and
 Seeger 2000), so no ``distinct`` is needed afterwards.
+
+Exact refinements are expensive (array lambdas over both edge lists). A filter
+written after the join is pushed by the optimizer into the join condition
+*ahead of* the box test, which would run the refinement on every pair sharing
+a cell. :func:`guarded` wraps a refinement in ``CASE WHEN boxes meet`` so it
+only ever runs on pairs whose boxes overlap, wherever it ends up.
 """
 
 from __future__ import annotations
@@ -26,6 +32,22 @@ def explode_cells(df: DataFrame, cell_m: float, grow: float = 0.0) -> DataFrame:
     ).withColumn("cy", F.explode(F.sequence(_cell(F.col("ymin") - grow, cell_m), _cell(F.col("ymax") + grow, cell_m))))
 
 
+def boxes_meet(grow: float = 0.0, lp: str = "l_", rp: str = "r_") -> Column:
+    """The two prefixed boxes come within ``grow`` of each other."""
+    g = F.lit(grow)
+    return (
+        (F.col(lp + "xmin") - g <= F.col(rp + "xmax"))
+        & (F.col(rp + "xmin") <= F.col(lp + "xmax") + g)
+        & (F.col(lp + "ymin") - g <= F.col(rp + "ymax"))
+        & (F.col(rp + "ymin") <= F.col(lp + "ymax") + g)
+    )
+
+
+def guarded(refine: Column, grow: float = 0.0, lp: str = "l_", rp: str = "r_") -> Column:
+    """``refine`` evaluated only for pairs whose boxes meet (FALSE otherwise)."""
+    return F.when(boxes_meet(grow, lp, rp), refine).otherwise(F.lit(False))
+
+
 def candidate_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -49,13 +71,7 @@ def candidate_pairs(
     rx = explode_cells(right, cell_m).select(*keys, "cx", "cy", *[F.col(c).alias(rp + c) for c in rcols])
     j = lx.join(rx, [*keys, "cx", "cy"])
     g = F.lit(grow)
-    overlap = (
-        (F.col(lp + "xmin") - g <= F.col(rp + "xmax"))
-        & (F.col(rp + "xmin") <= F.col(lp + "xmax") + g)
-        & (F.col(lp + "ymin") - g <= F.col(rp + "ymax"))
-        & (F.col(rp + "ymin") <= F.col(lp + "ymax") + g)
-    )
-    j = j.where(overlap)
+    j = j.where(boxes_meet(grow, lp, rp))
     if dedup:
         ref_x = _cell(F.greatest(F.col(lp + "xmin") - g, F.col(rp + "xmin")), cell_m)
         ref_y = _cell(F.greatest(F.col(lp + "ymin") - g, F.col(rp + "ymin")), cell_m)

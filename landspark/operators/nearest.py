@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from landspark.config import DEFAULT, Params
 from landspark.functions import geojson as gj
 from landspark.functions.predicates import point_in_polygon
-from landspark.operators.cells import candidate_pairs
+from landspark.operators.cells import candidate_pairs, guarded
 from landspark.operators.overlay import segments_of
 
 
@@ -99,10 +99,15 @@ def nearest_roads(plot_shapes: DataFrame, road_shapes: DataFrame, radius: float,
     c = with_closest_pair(c, "l_seg", "r_seg", "cp").select(
         "scheme_id", F.col("l_plot_id").alias("plot_id"), F.col("r_feature_id").alias("road_id"), "cp"
     )
-    seg_hits = c.where(F.col("cp.d") < radius).select(
+    # pairs at or beyond the radius become NULL, which min() skips; a filter here would be
+    # pushed into the join condition and evaluated on every pair sharing a cell
+    seg_hits = c.select(
         "plot_id", "scheme_id",
-        F.struct(F.col("cp.d").alias("d"), F.col("road_id").alias("road_id"), F.col("cp.px").alias("px"),
-                 F.col("cp.py").alias("py"), F.col("cp.dx").alias("dx"), F.col("cp.dy").alias("dy")).alias("m"),
+        F.when(
+            F.col("cp.d") < radius,
+            F.struct(F.col("cp.d").alias("d"), F.col("road_id").alias("road_id"), F.col("cp.px").alias("px"),
+                     F.col("cp.py").alias("py"), F.col("cp.dx").alias("dx"), F.col("cp.dy").alias("dy")),
+        ).alias("m"),
     )
     # a plot boundary wholly inside a road area: distance 0 at the boundary point of smallest x
     polys = road_shapes.where(F.col("geom_type").isin(*gj.POLYGONAL)).select(
@@ -111,7 +116,7 @@ def nearest_roads(plot_shapes: DataFrame, road_shapes: DataFrame, radius: float,
     pl = plot_shapes.select("plot_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
     pc = candidate_pairs(pl, polys, ["scheme_id"], cell)
     p0 = F.col("l_edges")[0]
-    inside = pc.where(point_in_polygon(p0.x1, p0.y1, F.col("r_edges")))
+    inside = pc.where(guarded(point_in_polygon(p0.x1, p0.y1, F.col("r_edges"))))
     low = F.array_min(F.transform(F.col("l_edges"), lambda e: F.struct(e.x1.alias("x"), e.y1.alias("y"))))
     area_hits = inside.select(
         F.col("l_plot_id").alias("plot_id"), "scheme_id",
@@ -119,7 +124,7 @@ def nearest_roads(plot_shapes: DataFrame, road_shapes: DataFrame, radius: float,
                  F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy")).alias("m"),
     )
     best = seg_hits.unionByName(area_hits).groupBy("plot_id", "scheme_id").agg(F.min("m").alias("m"))
-    return best.select(
+    return best.where(F.col("m").isNotNull()).select(
         "plot_id", "scheme_id",
         F.col("m.d").alias("distance_m"), F.col("m.dx").alias("dx"), F.col("m.dy").alias("dy"),
         F.col("m.road_id").alias("road_feature_id"),

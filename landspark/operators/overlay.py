@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landspark.config import DEFAULT, Params
 from landspark.functions import geojson as gj
 from landspark.functions.predicates import polygon_intersects, with_clip
-from landspark.operators.cells import candidate_pairs
+from landspark.operators.cells import candidate_pairs, guarded
 from landspark.operators.edges import edge_arrays, projected_edges
 
 
@@ -64,7 +64,7 @@ def building_hits(plot_shapes: DataFrame, building_shapes: DataFrame, params: Pa
     )
     c = candidate_pairs(pl, bl, ["scheme_id"], params.cell_m)
     hit = polygon_intersects(F.col("l_edges"), F.col("r_edges"), F.col("r_is_poly"), params.touch_eps_m)
-    return c.where(hit).select(F.col("l_plot_id").alias("plot_id"), F.col("r_feature_id").alias("feature_id"), "scheme_id")
+    return c.where(guarded(hit)).select(F.col("l_plot_id").alias("plot_id"), F.col("r_feature_id").alias("feature_id"), "scheme_id")
 
 
 def _seg_clip(segs: DataFrame, seg_key: str, polys: DataFrame, poly_key: str, params: Params) -> DataFrame:
