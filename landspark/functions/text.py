@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def strip_ws(c: Column) -> Column:
+    """Text with leading and trailing white space (spaces, tabs, line breaks) removed."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def plain_number(c: Column) -> Column:
     """The trimmed text as DOUBLE when it is a plain decimal number, else NULL."""
-    t = F.trim(c)
+    t = strip_ws(c)
     return F.when(t.rlike(PLAIN_NUMBER), t.cast("double"))
 
 

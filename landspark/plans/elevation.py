@@ -15,6 +15,30 @@ from landspark.operators.zonal import (
 from landspark.sources.tables import read_table, usable_plots
 
 
+# Reference SQL: per-tile completeness, out-of-extent, missing-value and repeated-row counts.
+DEM_TILE_CHECK_SQL = """
+WITH px AS (SELECT DISTINCT tile_id, col, "row", elevation FROM dem_pixels),
+n AS (SELECT tile_id, count(*) AS n_rows FROM dem_pixels GROUP BY tile_id),
+per AS (
+  SELECT p.tile_id, count(*) AS n_distinct,
+    count(*) FILTER (WHERE p.col >= t.col0 AND p.col < t.col0 + t.ncols AND p."row" >= t.row0 AND p."row" < t.row0 + t.nrows) AS present,
+    count(*) FILTER (WHERE NOT (p.col >= t.col0 AND p.col < t.col0 + t.ncols AND p."row" >= t.row0 AND p."row" < t.row0 + t.nrows)) AS outside,
+    count(*) FILTER (WHERE p.elevation IS NULL) AS null_values,
+    count(*) FILTER (WHERE p.elevation = t.nodata) AS nodata_values
+  FROM px p JOIN dem_tiles t USING (tile_id) GROUP BY p.tile_id
+)
+SELECT t.tile_id,
+  CAST(t.ncols AS BIGINT) * t.nrows AS expected,
+  coalesce(per.present, 0) AS present,
+  CAST(t.ncols AS BIGINT) * t.nrows - coalesce(per.present, 0) AS missing,
+  coalesce(per.outside, 0) AS outside,
+  coalesce(per.null_values, 0) AS null_values,
+  coalesce(per.nodata_values, 0) AS nodata_values,
+  coalesce(n.n_rows - per.n_distinct, 0) AS repeated_rows
+FROM dem_tiles t LEFT JOIN per USING (tile_id) LEFT JOIN n USING (tile_id)
+"""
+
+
 def dem_tile_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tile: expected and present pixels, values outside the extent, NULL and nodata values, repeats."""
     tiles = read_table(spark, data_dir, "dem_tiles")
@@ -53,6 +77,22 @@ def dem_tile_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL: topmost valid value per pixel, later tile then larger tile id on top.
+DEM_MOSAIC_SQL = """
+WITH v AS (
+  SELECT DISTINCT p.tile_id, p.col, p."row", CAST(p.elevation AS DOUBLE) AS elevation, t.acquired_at
+  FROM dem_pixels p JOIN dem_tiles t USING (tile_id)
+  WHERE p.elevation IS NOT NULL AND p.elevation <> t.nodata
+), r AS (
+  SELECT col, "row", elevation, tile_id,
+    count(*) OVER (PARTITION BY col, "row") AS n_tiles,
+    row_number() OVER (PARTITION BY col, "row" ORDER BY acquired_at DESC, tile_id DESC) AS rn
+  FROM v
+)
+SELECT col, "row", elevation, tile_id, CAST(n_tiles AS BIGINT) AS n_tiles FROM r WHERE rn = 1
+"""
+
+
 def dem_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topmost valid value per pixel over overlapping tiles, and how many tiles hold one."""
     return mosaic(read_table(spark, data_dir, "dem_tiles"), read_table(spark, data_dir, "dem_pixels"))

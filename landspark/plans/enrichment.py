@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landspark.config import DEFAULT, Params
+from landspark.functions.text import strip_ws
 from landspark.operators.overlay import building_hits, road_clips, shapes
 from landspark.sources.tables import read_table, scheme_features, usable_plots
 
@@ -147,7 +148,7 @@ def land_use_build_status(spark: SparkSession, data_dir: str) -> DataFrame:
     plots = read_table(spark, data_dir, "plots")
     buildings, _, _ = feature_inputs(read_table(spark, data_dir, "infra_features"))
     hit = building_hits(plot_shapes(plots), buildings).select("plot_id").distinct().withColumn("_b", F.lit(1))
-    cls = F.lower(F.trim(F.col("land_use")))
+    cls = F.lower(strip_ws(F.col("land_use")))
     p = plots.select("plot_id", "scheme_id", F.when(cls.isNull() | (cls == ""), "unknown").otherwise(cls).alias("land_use_class"))
     j = p.join(hit, "plot_id", "left")
     agg = j.groupBy("scheme_id", "land_use_class").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landspark.functions import geojson as gj
-from landspark.functions.text import feature_kind, plain_number
+from landspark.functions.text import feature_kind, plain_number, strip_ws
 from landspark.operators.measure import line_lengths
 from landspark.sources.tables import feature_geometry, latest_features, read_table, scheme_features
 
@@ -17,6 +17,23 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_features(read_table(spark, data_dir, "infra_features"))
 
 
+# Reference SQL: distinct features per scheme by kind, judged on each feature's latest fetch.
+FEATURE_COUNTS_SQL = """
+WITH latest AS (
+  SELECT * FROM infra_features
+  QUALIFY row_number() OVER (PARTITION BY scheme_id, feature_id ORDER BY fetched_at DESC) = 1
+)
+SELECT scheme_id,
+  count(*) FILTER (WHERE building IS NOT NULL) AS buildings,
+  count(*) FILTER (WHERE highway IS NOT NULL) AS roads,
+  count(*) FILTER (WHERE building IS NOT NULL AND highway IS NOT NULL) AS both,
+  count(*) FILTER (WHERE building IS NULL AND highway IS NULL) AS other,
+  count(*) FILTER (WHERE geometry IS NULL) AS no_geometry
+FROM latest
+GROUP BY scheme_id
+"""
+
+
 def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct features per scheme by kind, judged on each feature's latest fetch."""
     f = _latest(spark, data_dir)
@@ -139,7 +156,7 @@ def road_network_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total UTM length per scheme and road class of line roads (duplicates each count)."""
     f = scheme_features(read_table(spark, data_dir, "infra_features"))
     roads = f.where(F.col("highway").isNotNull() & F.col("geom_type").isin(*gj.LINEAR)).withColumn(
-        "road_class", F.lower(F.trim(F.col("highway")))
+        "road_class", F.lower(strip_ws(F.col("highway")))
     )
     lens = line_lengths(roads, [*PAIR, "road_class"])
     return lens.groupBy("scheme_id", "road_class").agg(
@@ -149,6 +166,28 @@ def road_network_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANGE_COLUMNS = ("building", "geometry", "height", "highway")
 
+# Reference SQL: consecutive fetches of a feature whose tags or geometry changed.
+INFRA_REFETCH_CHANGES_SQL = """
+WITH d AS (
+  SELECT DISTINCT scheme_id, feature_id, fetched_at, building, highway, height, geometry FROM infra_features
+), w AS (
+  SELECT *,
+    lag(fetched_at) OVER v AS prev_fetched_at,
+    lag(building) OVER v AS p_building, lag(geometry) OVER v AS p_geometry,
+    lag(height) OVER v AS p_height, lag(highway) OVER v AS p_highway
+  FROM d WINDOW v AS (PARTITION BY scheme_id, feature_id ORDER BY fetched_at)
+), c AS (
+  SELECT scheme_id, feature_id, prev_fetched_at, fetched_at,
+    array_to_string(list_filter([
+      CASE WHEN p_building IS DISTINCT FROM building THEN 'building' END,
+      CASE WHEN p_geometry IS DISTINCT FROM geometry THEN 'geometry' END,
+      CASE WHEN p_height IS DISTINCT FROM height THEN 'height' END,
+      CASE WHEN p_highway IS DISTINCT FROM highway THEN 'highway' END], lambda x: x IS NOT NULL), ',') AS changed
+  FROM w WHERE prev_fetched_at IS NOT NULL
+)
+SELECT * FROM c WHERE changed <> ''
+"""
+
 
 def infra_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive fetches of a feature whose tags or geometry changed, with the changed column names.
