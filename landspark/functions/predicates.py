@@ -96,12 +96,15 @@ def polygon_intersects(poly: Column, other: Column, other_is_polygon: Column, ep
     )
 
 
-def with_clip(df: DataFrame, seg: str, edges: str, eps: float, inside: str, boundary: str) -> DataFrame:
+def with_clip(
+    df: DataFrame, seg: str, edges: str, eps: float, inside: str, boundary: str, same_dir: str | None = None
+) -> DataFrame:
     """Add the lengths of segment ``seg`` strictly inside and on the boundary of polygon ``edges``.
 
     Breakpoints along the segment are its ends, its crossings with every edge and
     the projections of edge ends that lie on it; each piece between breakpoints
     is wholly inside, outside or on the boundary, decided at its midpoint.
+    With ``same_dir`` also the length on a boundary edge running the same way.
     """
     _counter[0] += 1
     p = f"__clip{_counter[0]}_"
@@ -140,16 +143,27 @@ def with_clip(df: DataFrame, seg: str, edges: str, eps: float, inside: str, boun
         my = s.y1 + dyc * (t0 + t1) / 2.0
         onb = on_boundary(mx, my, F.col(edges), eps)
         ins = point_in_polygon(mx, my, F.col(edges))
-        return F.struct(
+        fields = [
             (acc["i"] + F.when(~onb & ins, w).otherwise(0.0)).alias("i"),
             (acc["b"] + F.when(onb, w).otherwise(0.0)).alias("b"),
-        )
-
-    zero = F.struct(F.lit(0.0).alias("i"), F.lit(0.0).alias("b"))
+        ]
+        if same_dir:
+            along = F.exists(
+                F.col(edges),
+                lambda e: (point_seg_dist2(mx, my, e.x1, e.y1, e.x2, e.y2) <= e2)
+                & ((e.x2 - e.x1) * dxc + (e.y2 - e.y1) * dyc > 0),
+            )
+            fields.append((acc["s"] + F.when(onb & along, w).otherwise(0.0)).alias("s"))
+        return F.struct(*fields)
+
+    zero_fields = [F.lit(0.0).alias("i"), F.lit(0.0).alias("b")] + ([F.lit(0.0).alias("s")] if same_dir else [])
+    zero = F.struct(*zero_fields)
     out = out.withColumn(
         p + "r",
         F.when(l2 > 0, F.aggregate(F.sequence(F.lit(1), F.size(ts) - 1), zero, step)).otherwise(zero),
     )
     length = F.sqrt(l2)
     out = out.withColumns({inside: F.col(p + "r")["i"] * length, boundary: F.col(p + "r")["b"] * length})
+    if same_dir:
+        out = out.withColumn(same_dir, F.col(p + "r")["s"] * length)
     return out.drop(p + "dx", p + "dy", p + "ts", p + "r")
