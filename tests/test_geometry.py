@@ -87,3 +87,16 @@ def test_scheme_extent_and_tile(spark, tables):
     t = {r.plot_id: (r.z, r.tx, r.ty) for r in measures.web_tile_export(spark, d).collect()}
     assert set(t) == {1, 2} and t[1][0] == 16
     assert F is not None
+
+
+def test_geojson_export_keeps_given_ring_order(spark, tables):
+    cw = {"type": "Polygon", "coordinates": [[[72.0, 23.0], [72.0, 23.1], [72.1, 23.1], [72.1, 23.0], [72.0, 23.0]]]}
+    d = tables(plots=[plot_row(1, json.dumps(cw), owner="Ünal")])
+    from landspark.plans import pipeline
+
+    f = json.loads(pipeline.geojson_layer_export(spark, d).collect()[0].feature)
+    got = f["geometry"]["coordinates"][0]
+    for (x, y), (ex, ey) in zip(got, cw["coordinates"][0]):
+        assert abs(x - ex) < 1e-9 and abs(y - ey) < 1e-9
+    assert f["properties"]["owner"] == "Ünal" and f["properties"]["fp_no"] is None
+    assert f["properties"]["area_sqm"] == pytest.approx(SQUARE_AREA, rel=1e-6)
