@@ -80,6 +80,25 @@ def n_rings(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(0), lambda acc, part: acc + F.size(part))
 
 
+def polygon_ok(parts: Column) -> Column:
+    """One pass: every part and ring present, every ring closed with at least 4 positions of two numbers."""
+    return F.coalesce(
+        F.forall(
+            parts,
+            lambda part: part.isNotNull()
+            & F.forall(
+                part,
+                lambda ring: ring.isNotNull()
+                & (F.size(ring) >= 4)
+                & F.forall(ring, lambda pos: pos.isNotNull() & (F.size(pos) >= 2) & pos[0].isNotNull() & pos[1].isNotNull())
+                & (ring[0][0] == F.element_at(ring, -1)[0])
+                & (ring[0][1] == F.element_at(ring, -1)[1]),
+            ),
+        ),
+        F.lit(False),
+    )
+
+
 def rings_closed(parts: Column) -> Column:
     """Every ring has at least 4 positions and ends where it starts."""
     return F.forall(
@@ -107,13 +126,17 @@ def ring_signed_area(ring: Column) -> Column:
 
 
 def orient_rings(parts: Column) -> Column:
-    """Outer rings counter-clockwise, holes clockwise (polygonal parts only)."""
+    """Outer rings counter-clockwise, holes clockwise (polygonal parts only).
+
+    A ring is reversed when its signed area has the wrong sign for its role,
+    i.e. when area * (-1 for an outer ring, +1 for a hole) is positive.
+    """
     return F.transform(
         parts,
         lambda part: F.transform(
             part,
             lambda ring, i: F.when(
-                ((i == 0) & (ring_signed_area(ring) < 0)) | ((i > 0) & (ring_signed_area(ring) > 0)),
+                F.when(i == 0, -ring_signed_area(ring)).otherwise(ring_signed_area(ring)) > 0,
                 F.reverse(ring),
             ).otherwise(ring),
         ),

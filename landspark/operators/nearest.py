@@ -9,8 +9,9 @@ same answer as a search over all roads. A road polygon is an area: a plot
 whose boundary lies inside one is at distance 0 from it.
 
 The per-plot minimum is a plain ``min`` over structs ordered
-(distance, road id, p.x, p.y), so duplicates from several shared cells do no
-harm and no de-duplication is needed.
+(distance, road id, p.x, p.y). Each segment pair is evaluated once, in the
+cell holding the corner (max xmin, max ymin) of the grown plot box and the
+road box, which lies in both boxes.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def nearest_roads(plot_shapes: DataFrame, road_shapes: DataFrame, radius: float,
     psegs = segments_of(plot_shapes, "plot_id", ["scheme_id"]).select("plot_id", "scheme_id", "seg", "xmin", "ymin", "xmax", "ymax")
     rsegs = segments_of(road_shapes, "feature_id", ["scheme_id"]).select("feature_id", "scheme_id", "seg", "xmin", "ymin", "xmax", "ymax")
     cell = max(params.cell_m, 2.0 * radius)
-    c = candidate_pairs(psegs, rsegs, ["scheme_id"], cell, grow=radius, dedup=False)
+    c = candidate_pairs(psegs, rsegs, ["scheme_id"], cell, grow=radius)
     c = with_closest_pair(c, "l_seg", "r_seg", "cp").select(
         "scheme_id", F.col("l_plot_id").alias("plot_id"), F.col("r_feature_id").alias("road_id"), "cp"
     )

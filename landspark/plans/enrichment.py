@@ -14,7 +14,12 @@ from landspark.sources.tables import read_table, scheme_features, usable_plots
 def feature_inputs(infra: DataFrame, params: Params = DEFAULT):
     """Latest usable features split into building and road edge-array frames, plus the
     schemes that have at least one building or road."""
-    f = scheme_features(infra).where(F.col("building").isNotNull() | F.col("highway").isNotNull())
+    return feature_inputs_from(scheme_features(infra), params)
+
+
+def feature_inputs_from(features: DataFrame, params: Params = DEFAULT):
+    """:func:`feature_inputs` from already parsed latest features (:func:`scheme_features`)."""
+    f = features.where(F.col("building").isNotNull() | F.col("highway").isNotNull())
     f = f.select("scheme_id", "feature_id", "building", "highway", "geom_type", "parts")
     sh = shapes(f, "feature_id", ["scheme_id", "geom_type", "building", "highway"], params)
     buildings = sh.where(F.col("building").isNotNull())

@@ -17,7 +17,12 @@ HULL_EPS_DEG = 1e-12
 
 
 def hull_vertices(plots: DataFrame) -> DataFrame:
-    v = vertex_rows(usable_plots(plots, oriented=False), ["scheme_id"])
+    return hull_of_usable(usable_plots(plots, oriented=False))
+
+
+def hull_of_usable(usable: DataFrame) -> DataFrame:
+    """Hull corners per scheme from already parsed usable plots (``scheme_id``, ``parts``)."""
+    v = vertex_rows(usable, ["scheme_id"])
     return group_hulls(v.select("scheme_id", "lon", "lat"))
 
 

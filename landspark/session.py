@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "landspark", driver_memory: str = "16g"
 ) -> SparkSession:
-    """A session with AQE on, UTC timestamps and the web UI off."""
+    """A session with AQE on, UTC timestamps and the web UI off.
+
+    ``hugeMethodLimit`` is set to the JVM's own limit for compiling a method
+    (8000 bytes of bytecode): the geometry expressions can generate stage
+    methods above it, which the JVM would then only interpret; above the
+    limit Spark runs that stage with per-expression compiled code instead.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,6 +27,7 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -40,12 +40,11 @@ def plot_status(df: DataFrame, geometry: str = "geometry", crs: str | None = "cr
         F.when(F.col("geom_type").isin(*gj.POLYGONAL), gj.parse_parts(g, F.col("geom_type"))),
     )
     rp = F.col("_raw_parts")
-    parse_ok = rp.isNotNull() & gj.nesting_ok(rp)
     crs_ok = gj.is_wgs84(F.col(crs)) if crs else F.lit(True)
     out = out.withColumn(
         "status",
         F.when(g.isNull(), "null_geometry")
-        .when(~F.coalesce(parse_ok & gj.rings_closed(rp), F.lit(False)), "invalid_geometry")
+        .when(rp.isNull() | ~gj.polygon_ok(rp), "invalid_geometry")
         .when(gj.n_rings(rp) == 0, "empty_geometry")
         .when(~crs_ok, "unknown_crs")
         .otherwise("ok"),
