@@ -125,20 +125,29 @@ def ring_signed_area(ring: Column) -> Column:
     ) / F.lit(2.0)
 
 
-def orient_rings(parts: Column) -> Column:
-    """Outer rings counter-clockwise, holes clockwise (polygonal parts only).
+def ring_is_ccw(ring: Column) -> Column:
+    """True when a closed ring runs counter-clockwise.
 
-    A ring is reversed when its signed area has the wrong sign for its role,
-    i.e. when area * (-1 for an outer ring, +1 for a hole) is positive.
+    The smallest position in (x, y) order is a corner of the convex hull, so
+    the turn made there has the ring's orientation; only when that turn is
+    degenerate (a repeated or collinear neighbour) is the signed area summed.
     """
+    n = F.size(ring)
+    lo = F.array_min(ring)
+    i = F.array_position(ring, lo)
+    prev = F.when(i == 1, F.element_at(ring, (n - 1).cast("int"))).otherwise(F.element_at(ring, (i - 1).cast("int")))
+    nxt = F.element_at(ring, (i + 1).cast("int"))
+    turn = (lo[0] - prev[0]) * (nxt[1] - lo[1]) - (lo[1] - prev[1]) * (nxt[0] - lo[0])
+    return F.when(turn != 0, turn > 0).otherwise(ring_signed_area(ring) > 0)
+
+
+def orient_rings(parts: Column) -> Column:
+    """Outer rings counter-clockwise, holes clockwise (polygonal parts only)."""
     return F.transform(
         parts,
         lambda part: F.transform(
             part,
-            lambda ring, i: F.when(
-                F.when(i == 0, -ring_signed_area(ring)).otherwise(ring_signed_area(ring)) > 0,
-                F.reverse(ring),
-            ).otherwise(ring),
+            lambda ring, i: F.when((i == 0) != ring_is_ccw(ring), F.reverse(ring)).otherwise(ring),
         ),
     )
 
