@@ -48,6 +48,26 @@ def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL: latest version per (scheme, feature) with kind, geometry type, numeric height and version count.
+INFRA_INGEST_SQL = """
+WITH v AS (
+  SELECT scheme_id, feature_id, count(DISTINCT fetched_at) AS versions FROM infra_features GROUP BY scheme_id, feature_id
+), latest AS (
+  SELECT * FROM infra_features
+  QUALIFY row_number() OVER (PARTITION BY scheme_id, feature_id ORDER BY fetched_at DESC) = 1
+)
+SELECT l.scheme_id, l.feature_id,
+  CASE WHEN building IS NOT NULL AND highway IS NOT NULL THEN 'both'
+       WHEN building IS NOT NULL THEN 'building'
+       WHEN highway IS NOT NULL THEN 'road' ELSE 'other' END AS kind,
+  CASE WHEN json_valid(geometry) THEN json_extract_string(geometry, '$.type') END AS geom_type,
+  building, highway,
+  CASE WHEN regexp_full_match(trim(height), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(height) AS DOUBLE) END AS height_m,
+  fetched_at, v.versions
+FROM latest l JOIN v USING (scheme_id, feature_id)
+"""
+
+
 def infra_ingest_frame(infra: DataFrame) -> DataFrame:
     versions = infra.groupBy(*PAIR).agg(F.count_distinct("fetched_at").alias("versions"))
     latest = latest_features(infra)
