@@ -48,6 +48,41 @@ def guarded(refine: Column, grow: float = 0.0, lp: str = "l_", rp: str = "r_") -
     return F.when(boxes_meet(grow, lp, rp), refine).otherwise(F.lit(False))
 
 
+def _cell_count(cell_m: float, grow: float) -> Column:
+    nx = _cell(F.col("xmax") + grow, cell_m) - _cell(F.col("xmin") - grow, cell_m) + 1
+    ny = _cell(F.col("ymax") + grow, cell_m) - _cell(F.col("ymin") - grow, cell_m) + 1
+    return nx * ny
+
+
+BOX = ("xmin", "ymin", "xmax", "ymax")
+
+
+def _slim(df: DataFrame, keys: list[str], id_col: str | None, cell_m: float, grow: float, max_cells: int):
+    """The side to replicate into cells, and the payload of its wide rows (or None).
+
+    A row covering more than ``max_cells`` cells keeps only its keys, id and box
+    in the replicated copies; its other columns are joined back by id once the
+    pair has passed the box test.
+    """
+    if id_col is None:
+        return df, None
+    payload = [c for c in df.columns if c not in keys and c != id_col and c not in BOX]
+    flagged = df.withColumn("_wide", _cell_count(cell_m, grow) > max_cells)
+    wide = F.col("_wide")
+    rep = flagged.select(
+        *keys, id_col, *BOX, "_wide", *[F.when(~wide, F.col(c)).alias(c) for c in payload]
+    )
+    return rep, flagged.where(wide).select(*keys, id_col, *payload)
+
+
+def _restore(j: DataFrame, keys: list[str], id_col: str, wide_rows: DataFrame, prefix: str) -> DataFrame:
+    payload = [c for c in wide_rows.columns if c not in keys and c != id_col]
+    narrow = j.where(~F.col(prefix + "_wide"))
+    back = wide_rows.select(*keys, F.col(id_col).alias(prefix + id_col), *[F.col(c).alias(prefix + c) for c in payload])
+    wide = j.where(F.col(prefix + "_wide")).drop(*[prefix + c for c in payload]).join(back, [*keys, prefix + id_col])
+    return narrow.unionByName(wide).drop(prefix + "_wide")
+
+
 def candidate_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -57,14 +92,22 @@ def candidate_pairs(
     dedup: bool = True,
     lp: str = "l_",
     rp: str = "r_",
+    left_id: str | None = None,
+    right_id: str | None = None,
+    max_cells: int = 64,
 ) -> DataFrame:
     """Pairs of rows of the same ``keys`` whose boxes come within ``grow`` of each other.
 
     Both inputs carry ``xmin, ymin, xmax, ymax``; every other column is prefixed
     with ``lp`` / ``rp`` in the output (keys stay unprefixed). With ``dedup`` a
     pair appears once; without it a pair may appear once per shared cell (fine
-    for idempotent reductions such as ``min``).
+    for idempotent reductions such as ``min``). Given a side's unique id column,
+    a row of that side spanning more than ``max_cells`` cells is replicated
+    without its payload (such as a long edge array), which is joined back by id
+    for the pairs that pass the box test.
     """
+    left, lwide = _slim(left, keys, left_id, cell_m, grow, max_cells)
+    right, rwide = _slim(right, keys, right_id, cell_m, 0.0, max_cells)
     lcols = [c for c in left.columns if c not in keys]
     rcols = [c for c in right.columns if c not in keys]
     lx = explode_cells(left, cell_m, grow).select(*keys, "cx", "cy", *[F.col(c).alias(lp + c) for c in lcols])
@@ -76,4 +119,9 @@ def candidate_pairs(
         ref_x = _cell(F.greatest(F.col(lp + "xmin") - g, F.col(rp + "xmin")), cell_m)
         ref_y = _cell(F.greatest(F.col(lp + "ymin") - g, F.col(rp + "ymin")), cell_m)
         j = j.where((F.col("cx") == ref_x) & (F.col("cy") == ref_y))
-    return j.drop("cx", "cy")
+    j = j.drop("cx", "cy")
+    if lwide is not None:
+        j = _restore(j, keys, left_id, lwide, lp)
+    if rwide is not None:
+        j = _restore(j, keys, right_id, rwide, rp)
+    return j

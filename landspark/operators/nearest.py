@@ -115,7 +115,7 @@ def nearest_roads(plot_shapes: DataFrame, road_shapes: DataFrame, radius: float,
         "feature_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax"
     )
     pl = plot_shapes.select("plot_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
-    pc = candidate_pairs(pl, polys, ["scheme_id"], cell)
+    pc = candidate_pairs(pl, polys, ["scheme_id"], cell, left_id="plot_id", right_id="feature_id")
     p0 = F.col("l_edges")[0]
     inside = pc.where(guarded(point_in_polygon(p0.x1, p0.y1, F.col("r_edges"))))
     low = F.array_min(F.transform(F.col("l_edges"), lambda e: F.struct(e.x1.alias("x"), e.y1.alias("y"))))

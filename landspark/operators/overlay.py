@@ -62,14 +62,14 @@ def building_hits(plot_shapes: DataFrame, building_shapes: DataFrame, params: Pa
         "feature_id", "scheme_id", F.col("geom_type").isin(*gj.POLYGONAL).alias("is_poly"),
         "edges", "xmin", "ymin", "xmax", "ymax",
     )
-    c = candidate_pairs(pl, bl, ["scheme_id"], params.cell_m)
+    c = candidate_pairs(pl, bl, ["scheme_id"], params.cell_m, left_id="plot_id", right_id="feature_id")
     hit = polygon_intersects(F.col("l_edges"), F.col("r_edges"), F.col("r_is_poly"), params.touch_eps_m)
     return c.where(guarded(hit)).select(F.col("l_plot_id").alias("plot_id"), F.col("r_feature_id").alias("feature_id"), "scheme_id")
 
 
 def _seg_clip(segs: DataFrame, seg_key: str, polys: DataFrame, poly_key: str, params: Params) -> DataFrame:
     """Per (segment owner, polygon, segment): lengths inside and on the polygon boundary."""
-    c = candidate_pairs(segs, polys, ["scheme_id"], params.cell_m)
+    c = candidate_pairs(segs, polys, ["scheme_id"], params.cell_m, right_id=poly_key)
     c = with_clip(c, "l_seg", "r_edges", params.touch_eps_m, "inside_m", "boundary_m")
     return c.select(
         "scheme_id", F.col("l_" + seg_key).alias(seg_key), F.col("r_" + poly_key).alias(poly_key), "inside_m", "boundary_m"

@@ -19,7 +19,7 @@ def roads_inside(plot_sh: DataFrame, road_sh: DataFrame, params: Params = DEFAUL
     """Plots containing a vertex of some road of their scheme (distance 0 even without boundary contact)."""
     pl = plot_sh.select("plot_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
     rd = road_sh.select("feature_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
-    c = candidate_pairs(pl, rd, ["scheme_id"], params.cell_m)
+    c = candidate_pairs(pl, rd, ["scheme_id"], params.cell_m, left_id="plot_id", right_id="feature_id")
     r0 = F.col("r_edges")[0]
     return c.where(guarded(point_in_polygon(r0.x1, r0.y1, F.col("l_edges")))).select(
         F.col("l_plot_id").alias("plot_id"), "scheme_id", F.lit(0.0).alias("distance_m")

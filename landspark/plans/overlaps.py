@@ -21,7 +21,7 @@ BOX = ["edges", "xmin", "ymin", "xmax", "ymax"]
 def overlap_pairs_frame(plots: DataFrame, min_overlap_sqm: float = 0.01, params: Params = DEFAULT) -> DataFrame:
     """Pairs of plots of one scheme whose areas overlap by at least ``min_overlap_sqm``."""
     sh = materialize(shapes(usable_plots(plots), "plot_id", ["scheme_id"], params).select("plot_id", "scheme_id", *BOX))
-    c = candidate_pairs(sh, sh, ["scheme_id"], params.cell_m).where(F.col("l_plot_id") < F.col("r_plot_id"))
+    c = candidate_pairs(sh, sh, ["scheme_id"], params.cell_m, left_id="plot_id", right_id="plot_id").where(F.col("l_plot_id") < F.col("r_plot_id"))
     pairs = c.select(
         "scheme_id",
         F.col("l_plot_id").alias("plot_a"),
@@ -55,7 +55,7 @@ def drawn_area_frame(plots: DataFrame, drawn: DataFrame, params: Params = DEFAUL
     # the drawn shape may be large: cells of about a 64th of its extent keep its cell count bounded
     ext = dsh.select(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")).alias("e")).first()
     cell = max(params.cell_m, (ext["e"] or 0.0) / 64.0)
-    c = candidate_pairs(psh, dsh, [], cell)
+    c = candidate_pairs(psh, dsh, [], cell, left_id="plot_id", right_id="drawn_id")
     pairs = c.select(F.col("l_plot_id").alias("plot_id"), F.col("l_edges").alias("a_edges"), F.col("r_edges").alias("b_edges"))
     ov = pair_overlap_area(pairs, ["plot_id"], "a_edges", "b_edges", params.touch_eps_m)
     area = feature_measures(projected_edges(up, ["plot_id"], params=params), ["plot_id"]).select(

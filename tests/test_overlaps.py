@@ -36,3 +36,12 @@ def test_drawn_area(spark, plots):
     assert set(got) == {1, 3}
     assert got[1].share == pytest.approx(1.0, abs=1e-9)
     assert got[3].share == pytest.approx(0.25, rel=1e-3)
+
+
+def test_wide_plot_pairs_through_id_join(spark):
+    # a 2 km plot spans hundreds of cells, so its edges travel by id, not with every cell copy
+    rows = [plot_row(1, square(72.5, 23.5, 0.02)), plot_row(2, square(72.51, 23.51, 0.001)), plot_row(3, square(72.6, 23.6, 0.001))]
+    df = spark.createDataFrame(rows, PLOTS_SCHEMA)
+    area = {r.plot_id: r.area_sqm for r in measures.plot_area_frame(df).collect()}
+    got = {(r.plot_a, r.plot_b): r.overlap_sqm for r in overlaps.overlap_pairs_frame(df).collect()}
+    assert set(got) == {(1, 2)} and got[(1, 2)] == pytest.approx(area[2], rel=1e-9)
