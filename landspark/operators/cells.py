@@ -67,6 +67,7 @@ def _slim(df: DataFrame, keys: list[str], id_col: str | None, cell_m: float, gro
     if id_col is None:
         return df, None
     payload = [c for c in df.columns if c not in keys and c != id_col and c not in BOX]
+    # the copies and the wide payload both read this side: callers pass computed frames
     flagged = df.withColumn("_wide", _cell_count(cell_m, grow) > max_cells)
     wide = F.col("_wide")
     rep = flagged.select(
@@ -76,11 +77,16 @@ def _slim(df: DataFrame, keys: list[str], id_col: str | None, cell_m: float, gro
 
 
 def _restore(j: DataFrame, keys: list[str], id_col: str, wide_rows: DataFrame, prefix: str) -> DataFrame:
+    """Fill the payload of pairs whose row was replicated without it.
+
+    One left join on (keys, id) with the wide rows, which are few: AQE
+    broadcasts them, or drops the join when there are none.
+    """
     payload = [c for c in wide_rows.columns if c not in keys and c != id_col]
-    narrow = j.where(~F.col(prefix + "_wide"))
-    back = wide_rows.select(*keys, F.col(id_col).alias(prefix + id_col), *[F.col(c).alias(prefix + c) for c in payload])
-    wide = j.where(F.col(prefix + "_wide")).drop(*[prefix + c for c in payload]).join(back, [*keys, prefix + id_col])
-    return narrow.unionByName(wide).drop(prefix + "_wide")
+    back = wide_rows.select(*keys, F.col(id_col).alias(prefix + id_col), *[F.col(c).alias("_w_" + c) for c in payload])
+    j = j.join(back, [*keys, prefix + id_col], "left")
+    j = j.withColumns({prefix + c: F.coalesce(F.col(prefix + c), F.col("_w_" + c)) for c in payload})
+    return j.drop(*["_w_" + c for c in payload], prefix + "_wide")
 
 
 def candidate_pairs(

@@ -58,6 +58,5 @@ def plot_road_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest distance between each plot's area and any road of its scheme (0 when touching)."""
     plots = read_table(spark, data_dir, "plots")
     _, roads, _ = feature_inputs(read_table(spark, data_dir, "infra_features"))
-    roads = materialize(roads)
     plot_sh = shapes(usable_plots(plots), "plot_id", ["scheme_id"])
     return nearest_road_distance(plot_sh, roads)

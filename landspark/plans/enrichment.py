@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landspark.config import DEFAULT, Params
 from landspark.functions.text import strip_ws
 from landspark.operators.overlay import building_hits, road_clips, shapes
+from landspark.session import materialize
 from landspark.sources.tables import read_table, scheme_features, usable_plots
 
 
@@ -21,7 +22,7 @@ def feature_inputs_from(features: DataFrame, params: Params = DEFAULT):
     """:func:`feature_inputs` from already parsed latest features (:func:`scheme_features`)."""
     f = features.where(F.col("building").isNotNull() | F.col("highway").isNotNull())
     f = f.select("scheme_id", "feature_id", "building", "highway", "geom_type", "parts")
-    sh = shapes(f, "feature_id", ["scheme_id", "geom_type", "building", "highway"], params)
+    sh = materialize(shapes(f, "feature_id", ["scheme_id", "geom_type", "building", "highway"], params))
     buildings = sh.where(F.col("building").isNotNull())
     roads = sh.where(F.col("highway").isNotNull())
     served = f.select("scheme_id").distinct()
@@ -29,7 +30,8 @@ def feature_inputs_from(features: DataFrame, params: Params = DEFAULT):
 
 
 def plot_shapes(plots: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    return shapes(usable_plots(plots), "plot_id", ["scheme_id"], params)
+    """Metric edge arrays of usable plots, computed once: every overlay reads them more than once."""
+    return materialize(shapes(usable_plots(plots), "plot_id", ["scheme_id"], params))
 
 
 def classify(base: DataFrame, counts: DataFrame, lengths: DataFrame, served: DataFrame, params: Params = DEFAULT) -> DataFrame:
