@@ -100,6 +100,49 @@ def write_infra_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("scheme_id").parquet(path)
 
 
+# Reference SQL: latest features that cannot take part in spatial work, with the first failing reason;
+# "parsable" means a known GeoJSON type whose coordinates have that type's nesting and two numbers per position.
+INFRA_REJECTS_SQL = """
+WITH latest AS (
+  SELECT * FROM infra_features
+  QUALIFY row_number() OVER (PARTITION BY scheme_id, feature_id ORDER BY fetched_at DESC) = 1
+), t AS (
+  SELECT *, CASE WHEN json_valid(geometry) THEN json_extract_string(geometry, '$.type') END AS gtype,
+    CASE WHEN json_valid(geometry) THEN json_extract(geometry, '$.coordinates') END AS c
+  FROM latest
+), ok AS (
+  SELECT *,
+    CASE gtype
+      WHEN 'Point' THEN list_bool_and([TRY_CAST(c AS DOUBLE[]) IS NOT NULL AND len(TRY_CAST(c AS DOUBLE[])) >= 2
+                        AND TRY_CAST(c AS DOUBLE[])[1] IS NOT NULL AND TRY_CAST(c AS DOUBLE[])[2] IS NOT NULL])
+      WHEN 'LineString' THEN coalesce(list_bool_and(list_transform(TRY_CAST(c AS DOUBLE[][]),
+                        lambda p: p IS NOT NULL AND len(p) >= 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL)), true)
+                        AND TRY_CAST(c AS DOUBLE[][]) IS NOT NULL
+      WHEN 'MultiPoint' THEN coalesce(list_bool_and(list_transform(TRY_CAST(c AS DOUBLE[][]),
+                        lambda p: p IS NOT NULL AND len(p) >= 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL)), true)
+                        AND TRY_CAST(c AS DOUBLE[][]) IS NOT NULL
+      WHEN 'Polygon' THEN coalesce(list_bool_and(list_transform(TRY_CAST(c AS DOUBLE[][][]), lambda r: r IS NOT NULL
+                        AND coalesce(list_bool_and(list_transform(r, lambda p: p IS NOT NULL AND len(p) >= 2
+                        AND p[1] IS NOT NULL AND p[2] IS NOT NULL)), true))), true) AND TRY_CAST(c AS DOUBLE[][][]) IS NOT NULL
+      WHEN 'MultiLineString' THEN coalesce(list_bool_and(list_transform(TRY_CAST(c AS DOUBLE[][][]), lambda r: r IS NOT NULL
+                        AND coalesce(list_bool_and(list_transform(r, lambda p: p IS NOT NULL AND len(p) >= 2
+                        AND p[1] IS NOT NULL AND p[2] IS NOT NULL)), true))), true) AND TRY_CAST(c AS DOUBLE[][][]) IS NOT NULL
+      WHEN 'MultiPolygon' THEN coalesce(list_bool_and(list_transform(TRY_CAST(c AS DOUBLE[][][][]), lambda q: q IS NOT NULL
+                        AND coalesce(list_bool_and(list_transform(q, lambda r: r IS NOT NULL
+                        AND coalesce(list_bool_and(list_transform(r, lambda p: p IS NOT NULL AND len(p) >= 2
+                        AND p[1] IS NOT NULL AND p[2] IS NOT NULL)), true))), true))), true) AND TRY_CAST(c AS DOUBLE[][][][]) IS NOT NULL
+      ELSE false END AS parsable
+  FROM t
+)
+SELECT scheme_id, feature_id,
+  CASE WHEN geometry IS NULL THEN 'no_geometry'
+       WHEN NOT coalesce(parsable, false) THEN 'bad_geometry'
+       WHEN building IS NULL AND highway IS NULL THEN 'untagged' END AS reason
+FROM ok
+WHERE geometry IS NULL OR NOT coalesce(parsable, false) OR (building IS NULL AND highway IS NULL)
+"""
+
+
 def infra_rejects_frame(infra: DataFrame) -> DataFrame:
     f = feature_geometry(latest_features(infra), oriented=False)
     reason = (
