@@ -100,9 +100,9 @@ def write_infra_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("scheme_id").parquet(path)
 
 
-# Reference SQL: latest features that cannot take part in spatial work, with the first failing reason;
-# "parsable" means a known GeoJSON type whose coordinates have that type's nesting and two numbers per position.
-INFRA_REJECTS_SQL = """
+# Reference SQL building block: the latest row per (scheme, feature) with ``parsable``: a known GeoJSON type
+# whose coordinates have that type's nesting and two numbers per position.
+LATEST_PARSABLE_SQL = """
 WITH latest AS (
   SELECT * FROM infra_features
   QUALIFY row_number() OVER (PARTITION BY scheme_id, feature_id ORDER BY fetched_at DESC) = 1
@@ -134,7 +134,10 @@ WITH latest AS (
       ELSE false END AS parsable
   FROM t
 )
-SELECT scheme_id, feature_id,
+"""
+
+# Reference SQL: latest features that cannot take part in spatial work, with the first failing reason.
+INFRA_REJECTS_SQL = LATEST_PARSABLE_SQL + """SELECT scheme_id, feature_id,
   CASE WHEN geometry IS NULL THEN 'no_geometry'
        WHEN NOT coalesce(parsable, false) THEN 'bad_geometry'
        WHEN building IS NULL AND highway IS NULL THEN 'untagged' END AS reason
@@ -142,6 +145,29 @@ FROM ok
 WHERE geometry IS NULL OR NOT coalesce(parsable, false) OR (building IS NULL AND highway IS NULL)
 """
 
+# Reference SQL: buildings for the 3D map with their extrusion height.
+BUILDING_MAP_LAYER_SQL = LATEST_PARSABLE_SQL + """
+SELECT scheme_id, feature_id, gtype AS geom_type,
+  coalesce(CASE WHEN regexp_full_match(trim(height), '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(trim(height) AS DOUBLE) END, 8.0)
+    AS extrusion_m
+FROM ok WHERE building IS NOT NULL AND geometry IS NOT NULL AND coalesce(parsable, false)
+"""
+
+# Reference SQL: roads of every kind for the web map, with their position counts.
+ROAD_MAP_LAYER_SQL = LATEST_PARSABLE_SQL + """
+SELECT scheme_id, feature_id, highway, name, gtype AS geom_type,
+  CAST(coalesce(CASE gtype
+    WHEN 'Point' THEN 1
+    WHEN 'LineString' THEN len(TRY_CAST(c AS DOUBLE[][]))
+    WHEN 'MultiPoint' THEN len(TRY_CAST(c AS DOUBLE[][]))
+    WHEN 'Polygon' THEN list_sum(list_transform(TRY_CAST(c AS DOUBLE[][][]), lambda r: len(r)))
+    WHEN 'MultiLineString' THEN list_sum(list_transform(TRY_CAST(c AS DOUBLE[][][]), lambda r: len(r)))
+    WHEN 'MultiPolygon' THEN list_sum(list_transform(TRY_CAST(c AS DOUBLE[][][][]),
+                              lambda q: coalesce(list_sum(list_transform(q, lambda r: len(r))), 0)))
+  END, 0) AS INT) AS n_positions
+FROM ok WHERE highway IS NOT NULL AND geometry IS NOT NULL AND coalesce(parsable, false)
+"""
+
 
 def infra_rejects_frame(infra: DataFrame) -> DataFrame:
     f = feature_geometry(latest_features(infra), oriented=False)
