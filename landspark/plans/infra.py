@@ -222,6 +222,25 @@ def write_geojson_lines(df: DataFrame, geometry: str, props: list[str], path: st
     df.select(feature.alias("value")).write.mode("overwrite").text(path)
 
 
+# Reference SQL: distinct roads of a scheme with the same type and the same coordinate values.
+DUPLICATE_ROADS_SQL = LATEST_PARSABLE_SQL + """, r AS (
+  SELECT scheme_id, feature_id, gtype || ':' || CASE gtype
+      WHEN 'Point' THEN CAST(TRY_CAST(c AS DOUBLE[]) AS VARCHAR)
+      WHEN 'LineString' THEN CAST(TRY_CAST(c AS DOUBLE[][]) AS VARCHAR)
+      WHEN 'MultiPoint' THEN CAST(TRY_CAST(c AS DOUBLE[][]) AS VARCHAR)
+      WHEN 'Polygon' THEN CAST(TRY_CAST(c AS DOUBLE[][][]) AS VARCHAR)
+      WHEN 'MultiLineString' THEN CAST(TRY_CAST(c AS DOUBLE[][][]) AS VARCHAR)
+      WHEN 'MultiPolygon' THEN CAST(TRY_CAST(c AS DOUBLE[][][][]) AS VARCHAR)
+    END AS shape
+  FROM ok WHERE highway IS NOT NULL AND geometry IS NOT NULL AND coalesce(parsable, false)
+), g AS (
+  SELECT scheme_id, shape, min(feature_id) AS group_id, count(*) AS group_size
+  FROM r GROUP BY scheme_id, shape HAVING count(*) >= 2
+)
+SELECT r.scheme_id, r.feature_id, g.group_id, g.group_size FROM r JOIN g USING (scheme_id, shape)
+"""
+
+
 def duplicate_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct road features of a scheme with identical type and coordinate sequence.
 
