@@ -49,7 +49,7 @@ def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL: latest version per (scheme, feature) with kind, geometry type, numeric height and version count.
-INFRA_INGEST_SQL = """
+INFRA_INGEST_SQL = r"""
 WITH v AS (
   SELECT scheme_id, feature_id, count(DISTINCT fetched_at) AS versions FROM infra_features GROUP BY scheme_id, feature_id
 ), latest AS (

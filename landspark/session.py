@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,40 +34,31 @@ def build_session(
     )
 
 
-def shared_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The folder named by ``spark.checkpoint.dir`` (or set on the context), or None."""
-    sc = spark.sparkContext
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d and not sc.getCheckpointDir():
-        sc.setCheckpointDir(d)
-    return sc.getCheckpointDir() or d or None
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for reuse by several later stages.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, which the cluster names in ``spark.checkpoint.dir``.
 
-    With a shared checkpoint folder the rows are written there and the lineage
-    is cut (a lost executor costs a re-read, not a recomputation, and later
-    plans stay small). Without one the rows are persisted in memory and on
-    disk, recomputed from lineage if a block is lost.
+    Jobs that cut lineage or keep stream state need a folder that every executor
+    can reach, and only the deployment can name one, so this raises where none is
+    set. A local session has one machine: there a new temporary folder serves.
     """
-    if shared_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    sc, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not folder and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="landspark-"))
+    return folder or sc.getCheckpointDir()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, for reuse by several later stages, and cut its lineage.
 
-    Raises when it is unset: jobs that cut lineage or keep stream state need a
-    folder every executor can reach, which only the deployment can name.
+    The rows go to the shared checkpoint folder: a lost executor costs a re-read,
+    not a recomputation, and later plans stay small.
     """
-    d = shared_checkpoint_dir(spark)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return d
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root for one run of ``name``."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
