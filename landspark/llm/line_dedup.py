@@ -22,7 +22,7 @@ def held(value: Column, use) -> Column:
 
 def line_table(text: Column) -> Column:
     """``at, hash, words`` of each line that has words."""
-    words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
     return F.transform(
         F.filter(lines, lambda x: x["line"] != ""),
@@ -46,7 +46,7 @@ def windows(lines: Column, least_words: int) -> Column:
         hashes = F.slice(lines["hash"], w["first"] + 1, w["size"])
         return F.struct(w["first"], w["size"], F.array_min(hashes).alias("mark"), F.xxhash64(hashes).alias("run"))
 
-    found = lambda a: F.filter(F.transform(a, lambda _, i: window(a, i)), lambda w: w.isNotNull())
+    found = lambda a: F.filter(F.transform(a, lambda _, i: window(a, i)), lambda w: w.isNotNull())
     return held(lines, lambda a: F.transform(found(a), lambda w: marked(a, w)))
 
 
@@ -134,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50, removed: str | N
     runs = repeated_runs(docs.select(key.alias("key"), "doc_id", "text"), least_words)
     found = docs.withColumn("_key", key).join(runs.select(F.col("key").alias("_key"), F.col("runs").alias("_runs")), "_key", "left")
     shorter = F.when(F.col("_runs").isNotNull(), without_lines(F.col("text"), F.col("_runs"))).otherwise(F.col("text"))
-    count = lambda text: F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
+    count = lambda text: F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
     columns = [shorter.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed]
     if removed:
         left = F.when(shorter == "", 0).otherwise(count(shorter))

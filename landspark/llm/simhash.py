@@ -143,7 +143,7 @@ def near_links(prints: DataFrame, distance: int, group_size: int) -> DataFrame:
     """
     spark = prints.sparkSession
     parts = []
-    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
     rows = prints.select("fingerprint", F.lit(-1).cast("bigint").alias("free"))
     for below in split_masks():
         masks = spark.createDataFrame(

@@ -101,7 +101,7 @@ def term_statistics(rows: DataFrame) -> DataFrame:
             )
 
     counted = rows.mapInArrow(count, "term string, toxic int, docs long, share double")
-    on = lambda toxic, c: F.coalesce(F.sum(F.when(F.col("toxic") == toxic, F.col(c))), F.lit(0))
+    on = lambda toxic, c: F.coalesce(F.sum(F.when(F.col("toxic") == toxic, F.col(c))), F.lit(0))
     return counted.groupBy("term").agg(on(1, "docs").alias("docs"), on(1, "share").alias("toxic"), on(0, "share").alias("clean"))
 
 
