@@ -190,7 +190,7 @@ def with_benchmark_overlap(
                     begin = end
                 yield pa.array(found, overlap_type())
 
-        docs = docs.withColumn(overlap_col, search(F.col(text_col), F.col(overlap_col)))
+        docs = docs.withColumn(overlap_col, search.asNondeterministic()(F.col(text_col), F.col(overlap_col)))
         if block + 1 < n_blocks:
             docs = materialize(docs)
     return docs

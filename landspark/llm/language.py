@@ -110,7 +110,7 @@ def language(text: Column, profiles: Profiles) -> Column:
             langs, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.StructArray.from_arrays([langs, scores], ["lang", "score"])
 
-    return identify(text)
+    return identify.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,7 +187,7 @@ def licence_notices(text: Column, weights: np.ndarray, least: float = 0.5) -> Co
                 begin = end
             yield pa.array(found, kind)
 
-    return scan(text)
+    return scan.asNondeterministic()(text)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

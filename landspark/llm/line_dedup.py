@@ -21,17 +21,15 @@ def held(value: Column, use) -> Column:
 
 
 def line_table(text: Column) -> Column:
-    """``at, hash, words`` of each line that has words."""
+    """``hash`` and ``words`` of each line that has words."""
     words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
-    return F.transform(
-        F.filter(lines, lambda x: x["line"] != ""),
-        lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"), words(x["line"]).alias("words")),
-    )
+    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), words(line).alias("words")))
 
 
 def windows(lines: Column, least_words: int) -> Column:
-    """For each line that starts a window: ``first`` (its number in ``lines``), ``size``, ``mark`` and ``run`` (the hash of the window)."""
+    """For each line that starts a window: ``first`` (its number in ``lines``), ``size``, the ``mark`` with its
+    line number ``at``, and ``run``, the hash of all lines of the window."""
     none = F.struct(F.lit(0).alias("size"), F.lit(0).alias("words"))
 
     def grow(seen, line):
@@ -43,8 +41,12 @@ def windows(lines: Column, least_words: int) -> Column:
         return held(grown, lambda g: F.when(g["words"] >= least_words, F.struct(i.alias("first"), g["size"].alias("size"))))
 
     def marked(lines, w):
-        hashes = F.slice(lines["hash"], w["first"] + 1, w["size"])
-        return F.struct(w["first"], w["size"], F.array_min(hashes).alias("mark"), F.xxhash64(hashes).alias("run"))
+        def mark(hashes):
+            least = F.array_min(hashes)
+            at = w["first"] + F.array_position(hashes, least).cast("int") - 1
+            return F.struct(w["first"], w["size"], least.alias("mark"), at.alias("at"), F.xxhash64(hashes).alias("run"))
+
+        return held(F.slice(lines["hash"], w["first"] + 1, w["size"]), mark)
 
     found = lambda a: F.filter(F.transform(a, lambda _, i: window(a, i)), lambda w: w.isNotNull())
     return held(lines, lambda a: F.transform(found(a), lambda w: marked(a, w)))
@@ -57,68 +59,56 @@ def alike(left: Column, right: Column) -> Column:
     return held(F.array_position(same, False).cast("int"), lambda p: F.when(p > 0, p - 1).otherwise(n))
 
 
+def neighbours(hashes: Column, first: Column, size: Column, reach: int) -> Column:
+    """The lines ``before`` and ``after`` a window, the nearest first.
+
+    ``reach`` lines are enough: a longer match has a window of its own there.
+    """
+    begin = F.greatest(first - reach, F.lit(0))
+    before = F.reverse(F.slice(hashes, begin + 1, first - begin))
+    return F.struct(before.alias("before"), F.slice(hashes, first + size + 1, reach).alias("after"))
+
+
 def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """``key, runs`` for each document (``key, doc_id, text``) with lines that repeat earlier ones.
 
-    ``runs`` are the ``begin`` and ``end`` line numbers of the runs to remove, from 0.
+    ``runs`` are the ``begin`` and ``end`` of the runs to remove, counting from 0 the lines that have words.
     """
-    lines = materialize(docs.select("key", "doc_id", line_table(F.col("text")).alias("lines")).where(F.size("lines") > 0))
-    found = lines.select("key", "doc_id", "lines", windows(F.col("lines"), least_words).alias("windows"))
-    marks = found.select(F.explode(F.array_distinct(F.transform("windows", lambda w: w["mark"]))).alias("mark"))
-    own = F.size("windows") - F.size(F.array_distinct(F.transform("windows", lambda w: w["run"])))
-    inner = found.where(own > 0).select(F.explode(F.transform("windows", lambda w: w["mark"])).alias("mark"))
-    shared = marks.union(inner).groupBy("mark").count().where("count > 1").select("mark")
-
-    lines_of = F.col("lines")
-    places = (
-        found.select("key", "doc_id", F.explode(held(lines_of, lambda a: F.transform("windows", lambda w: around(a, w, least_words)))).alias("w"))
-        .select("key", "doc_id", "w.*")
-        .join(shared, "mark")
-        .drop("mark")
-    )
-    first = places.groupBy("run").agg(
-        F.min(F.struct("doc_id", "key", "first", "before", "after")).alias("source"), F.count("*").alias("n")
+    lines = docs.select("key", "doc_id", line_table(F.col("text")).alias("lines")).where(F.size("lines") > 0)
+    found = materialize(
+        lines.select("key", "doc_id", F.col("lines.hash").alias("hashes"), windows(F.col("lines"), least_words).alias("windows"))
     )
-    later = places.join(first.where("n > 1"), "run").where(
+    marks = found.select(F.explode(F.array_distinct(F.transform("windows", lambda w: F.struct(w["mark"], w["at"])))).alias("w"))
+    shared = marks.groupBy("w.mark").count().where("count > 1").select("mark")
+    places = found.select("key", "doc_id", F.explode("windows").alias("w")).select("key", "doc_id", "w.mark", "w.run", "w.first", "w.size")
+    places = materialize(places.join(shared, "mark").drop("mark"))
+    first = places.groupBy("run").agg(F.min(F.struct("doc_id", "key", "first")).alias("source"), F.count("*").alias("n"))
+    later = places.join(first.where("n > 1").drop("n"), "run").where(
         (F.col("source.key") != F.col("key")) | (F.col("source.first") != F.col("first"))
     )
-    back, on = alike(F.col("before.hash"), F.col("source.before.hash")), alike(F.col("after.hash"), F.col("source.after.hash"))
-    extended = later.select(
-        "key",
-        F.struct(
-            F.when(back > 0, F.col("before.at")[back - 1]).otherwise(F.col("begin")).alias("begin"),
-            F.when(on > 0, F.col("after.at")[on - 1]).otherwise(F.col("end")).alias("end"),
-        ).alias("run"),
-    )
-    return extended.groupBy("key").agg(F.collect_set("run").alias("runs"))
+    hashes = found.select("key", "hashes").dropDuplicates(["key"])
+    around = lambda first: neighbours(F.col("hashes"), F.col(first), F.col("size"), least_words)
+    later = later.join(hashes, "key").withColumn("own", around("first")).drop("hashes")
+    later = later.join(hashes.withColumnRenamed("key", "source_key"), F.col("source.key") == F.col("source_key"))
+    later = later.withColumn("other", around("source.first"))
+    back, on = (alike(F.col(f"own.{side}"), F.col(f"other.{side}")) for side in ("before", "after"))
+    begin, end = F.col("first") - back, F.col("first") + F.col("size") - 1 + on
+    return later.groupBy("key").agg(F.collect_set(F.struct(begin.alias("begin"), end.alias("end"))).alias("runs"))
 
 
-def around(lines: Column, w: Column, reach: int) -> Column:
-    """A window with its line numbers in the text and the lines on either side, the nearest first.
+def without_lines(text: Column, runs: Column) -> Column:
+    """``text`` less the lines in ``runs``, and less the lines without words between them."""
 
-    ``reach`` lines are enough: a longer match has a window of its own there.
-    """
-    begin = F.greatest(w["first"] - reach, F.lit(0))
-    return F.struct(
-        w["mark"],
-        w["run"],
-        w["first"],
-        lines[w["first"]]["at"].alias("begin"),
-        lines[w["first"] + w["size"] - 1]["at"].alias("end"),
-        F.reverse(F.slice(lines, begin + 1, w["first"] - begin)).alias("before"),
-        F.slice(lines, w["first"] + w["size"] + 1, reach).alias("after"),
-    )
+    def places(lines):
+        numbered = F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i))
+        return F.filter(numbered, lambda i: i.isNotNull())
 
+    def kept(lines, at):
+        gone = F.flatten(F.transform(runs, lambda r: F.sequence(F.get(at, r["begin"]), F.get(at, r["end"]))))
+        return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
 
-def without_lines(text: Column, runs: Column) -> Column:
-    """``text`` less the lines in ``runs``."""
-    gone = F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["begin"], r["end"]))))
-    return held(
-        F.split(text, "\n"),
-        lambda lines: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: lines[i]), "\n"
-        ),
-    )
+    rest = lambda lines: held(places(lines), lambda at: F.transform(kept(lines, at), lambda i: F.get(lines, i)))
+    return F.array_join(held(F.split(text, "\n"), rest), "\n")
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = 50, removed: str | None = None) -> DataFrame:
@@ -134,10 +124,11 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50, removed: str | N
     runs = repeated_runs(docs.select(key.alias("key"), "doc_id", "text"), least_words)
     found = docs.withColumn("_key", key).join(runs.select(F.col("key").alias("_key"), F.col("runs").alias("_runs")), "_key", "left")
     shorter = F.when(F.col("_runs").isNotNull(), without_lines(F.col("text"), F.col("_runs"))).otherwise(F.col("text"))
-    count = lambda text: F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
-    columns = [shorter.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed]
+    found = found.withColumn("_shorter", shorter)
+    columns = [F.col("_shorter").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != removed]
     if removed:
-        left = F.when(shorter == "", 0).otherwise(count(shorter))
+        count = lambda text: F.size(F.split(text, "\n"))
+        left = F.when(F.col("_shorter") == "", 0).otherwise(count(F.col("_shorter")))
         columns.append(F.when(F.col("_runs").isNotNull(), count(F.col("text")) - left).otherwise(0).alias(removed))
     return found.select(*columns)
 

@@ -43,7 +43,7 @@ def with_fingerprint(docs: DataFrame, shingle: int = 3, text_col: str = "text",
             hashes = [fingerprint((t.as_py() or "").encode(), shingle) for t in texts]
             yield pa.array(np.array(hashes, np.uint64).view(np.int64))
 
-    return docs.withColumn(name, simhash(F.col(text_col)))
+    return docs.withColumn(name, simhash.asNondeterministic()(F.col(text_col)))
 
 
 def gray_rank(prints: np.ndarray) -> np.ndarray:

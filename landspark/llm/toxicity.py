@@ -87,7 +87,7 @@ def term_statistics(rows: DataFrame) -> DataFrame:
     """For each word beginning: documents with it and its summed share of their words, by ``toxic``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             docs, shares = Counter(), Counter()
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = [w for w in map("".join, _letters(fold(text or "")))]
@@ -150,7 +150,7 @@ def measures(text: Column, lexicon: Lexicon) -> Column:
             score = logistic(features(weight, words), lexicon.curve)
             yield pa.StructArray.from_arrays([pa.array(weight), pa.array(words.astype(np.int64)), pa.array(score)], ["weight", "words", "score"])
 
-    return scan(text)
+    return scan.asNondeterministic()(text)  # so that the optimizer never runs it twice
 
 
 def toxicity(text: Column, lexicon: Lexicon) -> Column:

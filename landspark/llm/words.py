@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
 STEP = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of STEP and of its inverse, modulo 2**64."""
     inverse = np.uint64(pow(int(STEP), -1, 1 << 64))
