@@ -82,15 +82,15 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     shared = marks.groupBy("w.mark").count().where("count > 1").select("mark")
     places = found.select("key", "doc_id", F.explode("windows").alias("w")).select("key", "doc_id", "w.mark", "w.run", "w.first", "w.size")
     places = materialize(places.join(shared, "mark").drop("mark"))
-    first = places.groupBy("run").agg(F.min(F.struct("doc_id", "key", "first")).alias("source"), F.count("*").alias("n"))
-    later = places.join(first.where("n > 1").drop("n"), "run").where(
-        (F.col("source.key") != F.col("key")) | (F.col("source.first") != F.col("first"))
+    first = places.groupBy("run").agg(
+        F.min(F.struct("doc_id", "key", "first")).alias("source"), F.first("size").alias("size"), F.count("*").alias("n")
     )
     hashes = found.select("key", "hashes").dropDuplicates(["key"])
-    around = lambda first: neighbours(F.col("hashes"), F.col(first), F.col("size"), least_words)
-    later = later.join(hashes, "key").withColumn("own", around("first")).drop("hashes")
-    later = later.join(hashes.withColumnRenamed("key", "source_key"), F.col("source.key") == F.col("source_key"))
-    later = later.withColumn("other", around("source.first"))
+    around = neighbours(F.col("hashes"), F.col("first"), F.col("size"), least_words)
+    sources = first.where("n > 1").select("run", "size", "source.key", "source.first").join(hashes, "key")
+    sources = sources.select("run", F.struct("key", "first").alias("source"), around.alias("other"))
+    later = places.join(sources, "run").where((F.col("source.key") != F.col("key")) | (F.col("source.first") != F.col("first")))
+    later = later.join(hashes, "key").withColumn("own", around)
     back, on = (alike(F.col(f"own.{side}"), F.col(f"other.{side}")) for side in ("before", "after"))
     begin, end = F.col("first") - back, F.col("first") + F.col("size") - 1 + on
     return later.groupBy("key").agg(F.collect_set(F.struct(begin.alias("begin"), end.alias("end"))).alias("runs"))

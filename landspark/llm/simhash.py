@@ -137,28 +137,24 @@ def split_masks(levels: int = 6) -> list[dict[int, list[int]]]:
 def near_links(prints: DataFrame, distance: int, group_size: int) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct ``fingerprint`` values within ``distance`` (up to 3) bits.
 
-    Fingerprints meet in groups that agree on some bits; groups of more than ``group_size``
-    are split by further bits. A task searches one group at a time and returns a link to the
+    Fingerprints meet in groups that agree on some bits; groups of more than ``group_size`` (at
+    least 2048) are split by further bits. A task searches one group at a time and returns a link to the
     least member of each connected part, never all pairs.
     """
-    spark = prints.sparkSession
-    parts = []
     signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
-    rows = prints.select("fingerprint", F.lit(-1).cast("bigint").alias("free"))
-    for below in split_masks():
-        masks = spark.createDataFrame(
-            [(signed(m), signed(b)) for m, found in below.items() for b in found], "free long, below long"
-        )
-        rows = rows.join(masks, "free").select("fingerprint", F.col("below").alias("free"))
+    first, *deeper = split_masks()
+    free = F.explode(F.array(*[F.lit(signed(m)).cast("bigint") for m in first[ALL_BITS]]))
+    rows, parts = prints.select("fingerprint", free.alias("free")), []
+    while True:
         rows = rows.withColumn("shared", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
         sizes = rows.groupBy("free", "shared").count()
         parts.append(rows.join(sizes.where(F.col("count").between(2, group_size)), ["free", "shared"]).drop("count"))
         large = materialize(sizes.where(F.col("count") > group_size).drop("count"))
         if large.isEmpty():
             break
-        rows = rows.join(large, ["free", "shared"]).select("fingerprint", "free")
-    else:
-        parts.append(rows.withColumn("shared", F.col("fingerprint").bitwiseAND(F.bitwise_not("free"))))
+        masks = [(signed(m), signed(b)) for m, found in deeper.pop(0).items() for b in found]
+        below = prints.sparkSession.createDataFrame(masks, "free long, below long")
+        rows = rows.join(large, ["free", "shared"]).join(below, "free").select("fingerprint", F.col("below").alias("free"))
     grouped = parts[0]
     for part in parts[1:]:
         grouped = grouped.union(part)
