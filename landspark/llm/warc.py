@@ -162,7 +162,8 @@ def read_archives(packages: DataFrame) -> DataFrame:
                         found = []
 
     ranges = packages.select("path", "size").mapInArrow(locate, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    size = packages.agg(F.sum("size")).first()[0] or 0
+    return ranges.repartition(1 + size // RANGE_BYTES, "path", "start").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
