@@ -81,17 +81,27 @@ def point_in_closed_polygon(px: Column, py: Column, edges: Column, eps: float) -
     return point_in_polygon(px, py, edges) | on_boundary(px, py, edges, eps)
 
 
+def ring_starts(edges: Column) -> Column:
+    """The first edge of every ring, line or point of an edge array: those that don't go on from the edge before."""
+    return F.filter(
+        edges, lambda e, i: ~(F.get(edges, i - 1).x2.eqNullSafe(e.x1) & F.get(edges, i - 1).y2.eqNullSafe(e.y1))
+    )
+
+
+def any_part_inside(edges: Column, poly: Column) -> Column:
+    """The start of some ring, line or point of ``edges`` lies inside the polygon."""
+    return F.exists(ring_starts(edges), lambda e: point_in_polygon(e.x1, e.y1, poly))
+
+
 def polygon_intersects(poly: Column, other: Column, other_is_polygon: Column, eps: float) -> Column:
     """Closed intersection of a polygon with any geometry given as edge arrays.
 
-    True when a vertex of ``other`` is inside the polygon, a vertex of the polygon
+    True when a part of ``other`` is inside the polygon, a part of the polygon
     is inside ``other`` (when it is a polygon), or any two edges meet.
     """
-    o0 = other[0]
-    p0 = poly[0]
     return (
-        point_in_polygon(o0.x1, o0.y1, poly)
-        | (other_is_polygon & point_in_polygon(p0.x1, p0.y1, other))
+        any_part_inside(other, poly)
+        | (other_is_polygon & any_part_inside(poly, other))
         | F.exists(poly, lambda a: F.exists(other, lambda b: segments_meet(a, b, eps)))
     )
 

@@ -36,10 +36,11 @@ def edge_rows(df: DataFrame, keep: list[str], parts: str = "parts") -> DataFrame
     ``alon, alat`` is the first position of the feature, the same on every row of
     it, used to anchor sums near the feature.
     """
+    anchor = F.get(F.filter(F.flatten(parts), lambda ring: F.size(ring) > 0), F.lit(0))[0]
     a = df.select(
         *keep,
-        F.col(parts)[0][0][0][0].alias("alon"),
-        F.col(parts)[0][0][0][1].alias("alat"),
+        anchor[0].alias("alon"),
+        anchor[1].alias("alat"),
         F.posexplode(parts).alias("part", "_rings"),
     )
     b = a.select(*keep, "alon", "alat", "part", F.posexplode("_rings").alias("ring", "_pts"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landspark.config import DEFAULT, Params
 from landspark.functions import geojson as gj
-from landspark.functions.predicates import point_in_polygon
+from landspark.functions.predicates import any_part_inside
 from landspark.operators.cells import candidate_pairs, guarded
 from landspark.operators.overlay import segments_of
 
@@ -116,8 +116,7 @@ def nearest_roads(plot_shapes: DataFrame, road_shapes: DataFrame, radius: float,
     )
     pl = plot_shapes.select("plot_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
     pc = candidate_pairs(pl, polys, ["scheme_id"], cell, left_id="plot_id", right_id="feature_id")
-    p0 = F.col("l_edges")[0]
-    inside = pc.where(guarded(point_in_polygon(p0.x1, p0.y1, F.col("r_edges"))))
+    inside = pc.where(guarded(any_part_inside(F.col("l_edges"), F.col("r_edges"))))
     low = F.array_min(F.transform(F.col("l_edges"), lambda e: F.struct(e.x1.alias("x"), e.y1.alias("y"))))
     area_hits = inside.select(
         F.col("l_plot_id").alias("plot_id"), "scheme_id",

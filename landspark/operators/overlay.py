@@ -67,12 +67,13 @@ def building_hits(plot_shapes: DataFrame, building_shapes: DataFrame, params: Pa
     return c.where(guarded(hit)).select(F.col("l_plot_id").alias("plot_id"), F.col("r_feature_id").alias("feature_id"), "scheme_id")
 
 
-def _seg_clip(segs: DataFrame, seg_key: str, polys: DataFrame, poly_key: str, params: Params) -> DataFrame:
-    """Per (segment owner, polygon, segment): lengths inside and on the polygon boundary."""
+def _seg_clip(segs: DataFrame, seg_key: str, polys: DataFrame, poly_key: str, params: Params, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per (segment owner, polygon, segment): lengths inside the polygon, on its boundary, and there running the same way."""
     c = candidate_pairs(segs, polys, ["scheme_id"], params.cell_m, right_id=poly_key)
-    c = with_clip(c, "l_seg", "r_edges", params.touch_eps_m, "inside_m", "boundary_m")
+    c = with_clip(c, "l_seg", "r_edges", params.touch_eps_m, "inside_m", "boundary_m", "along_m")
     return c.select(
-        "scheme_id", F.col("l_" + seg_key).alias(seg_key), F.col("r_" + poly_key).alias(poly_key), "inside_m", "boundary_m"
+        "scheme_id", F.col("l_" + seg_key).alias(seg_key), F.col("r_" + poly_key).alias(poly_key), "inside_m", "boundary_m", "along_m",
+        *[F.col("l_" + x).alias(x) for x in extra],
     )
 
 
@@ -80,14 +81,17 @@ def road_clips(plot_shapes: DataFrame, road_shapes: DataFrame, params: Params =
     """(plot_id, feature_id, clip_m) of every road with positive length inside a plot of its scheme.
 
     Line roads: length inside the closed plot. Polygon roads: perimeter of the
-    shared area = road boundary inside or on the plot + plot boundary strictly
-    inside the road. Points add nothing.
+    shared area = road boundary inside the plot, or on its boundary with both areas
+    on the same side, + plot boundary strictly inside the road. A road area that
+    only touches a plot shares nothing with it. Points add nothing.
     """
     pl = plot_shapes.select("plot_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
     rd = road_shapes.where(~F.col("geom_type").isin(*gj.PUNCTUAL))
-    road_segs = segments_of(rd, "feature_id", ["scheme_id"]).select("feature_id", "scheme_id", "seg", "xmin", "ymin", "xmax", "ymax")
-    a = _seg_clip(road_segs, "feature_id", pl, "plot_id", params).select(
-        "plot_id", "feature_id", (F.col("inside_m") + F.col("boundary_m")).alias("len_m")
+    rd = rd.withColumn("is_area", F.col("geom_type").isin(*gj.POLYGONAL))
+    road_segs = segments_of(rd, "feature_id", ["scheme_id", "is_area"]).select("feature_id", "scheme_id", "is_area", "seg", "xmin", "ymin", "xmax", "ymax")
+    on_edge = F.when(F.col("is_area"), F.col("along_m")).otherwise(F.col("boundary_m"))
+    a = _seg_clip(road_segs, "feature_id", pl, "plot_id", params, ("is_area",)).select(
+        "plot_id", "feature_id", (F.col("inside_m") + on_edge).alias("len_m")
     )
     rpoly = rd.where(F.col("geom_type").isin(*gj.POLYGONAL)).select("feature_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
     plot_segs = segments_of(pl, "plot_id", ["scheme_id"]).select("plot_id", "scheme_id", "seg", "xmin", "ymin", "xmax", "ymax")
@@ -98,5 +102,5 @@ def road_clips(plot_shapes: DataFrame, road_shapes: DataFrame, params: Params =
         a.unionByName(b)
         .groupBy("plot_id", "feature_id")
         .agg(F.sum("len_m").alias("clip_m"))
-        .where(F.col("clip_m") > 0)
+        .where(F.col("clip_m") > params.touch_eps_m)
     )

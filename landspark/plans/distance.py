@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landspark.config import DEFAULT, Params
-from landspark.functions.predicates import point_in_polygon
+from landspark.functions.predicates import any_part_inside
 from landspark.operators.cells import candidate_pairs, guarded
 from landspark.operators.nearest import nearest_roads
 from landspark.operators.overlay import shapes
@@ -20,8 +20,7 @@ def roads_inside(plot_sh: DataFrame, road_sh: DataFrame, params: Params = DEFAUL
     pl = plot_sh.select("plot_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
     rd = road_sh.select("feature_id", "scheme_id", "edges", "xmin", "ymin", "xmax", "ymax")
     c = candidate_pairs(pl, rd, ["scheme_id"], params.cell_m, left_id="plot_id", right_id="feature_id")
-    r0 = F.col("r_edges")[0]
-    return c.where(guarded(point_in_polygon(r0.x1, r0.y1, F.col("l_edges")))).select(
+    return c.where(guarded(any_part_inside(F.col("r_edges"), F.col("l_edges")))).select(
         F.col("l_plot_id").alias("plot_id"), "scheme_id", F.lit(0.0).alias("distance_m")
     )
 

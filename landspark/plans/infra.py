@@ -71,10 +71,11 @@ FROM latest l JOIN v USING (scheme_id, feature_id)
 def infra_ingest_frame(infra: DataFrame) -> DataFrame:
     versions = infra.groupBy(*PAIR).agg(F.count_distinct("fetched_at").alias("versions"))
     latest = latest_features(infra)
+    whole = F.try_parse_json(F.concat(F.lit("["), "geometry", F.lit("]")))  # no text may follow the object
     out = latest.join(versions, PAIR).select(
         *PAIR,
         feature_kind(F.col("building"), F.col("highway")).alias("kind"),
-        gj.geom_type(F.col("geometry")).alias("geom_type"),
+        F.when(whole.isNotNull(), gj.geom_type(F.col("geometry"))).alias("geom_type"),
         "building",
         "highway",
         plain_number(F.col("height")).alias("height_m"),
@@ -189,12 +190,17 @@ def write_quarantine(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def building_map_layer_frame(infra: DataFrame) -> DataFrame:
+    latest = latest_features(infra.select(*PAIR, "building", "height", "geometry", "fetched_at"))
+    f = feature_geometry(latest, oriented=False)
+    return f.where(F.col("building").isNotNull() & F.col("geom_type").isNotNull()).select(
+        *PAIR, "geom_type", F.coalesce(plain_number(F.col("height")), F.lit(8.0)).alias("extrusion_m"), "geometry"
+    )
+
+
 def building_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings for the 3D map with an extrusion height (8 m unless the tag is a plain number)."""
-    f = scheme_features(read_table(spark, data_dir, "infra_features"))
-    return f.where(F.col("building").isNotNull()).select(
-        *PAIR, "geom_type", F.coalesce(plain_number(F.col("height")), F.lit(8.0)).alias("extrusion_m")
-    )
+    return building_map_layer_frame(read_table(spark, data_dir, "infra_features")).drop("geometry")
 
 
 def road_map_layer_frame(infra: DataFrame) -> DataFrame:
@@ -214,7 +220,7 @@ def write_geojson_lines(df: DataFrame, geometry: str, props: list[str], path: st
     """Write one GeoJSON Feature per line: the geometry text and the given columns as properties."""
     feature = F.concat(
         F.lit('{"type":"Feature","geometry":'),
-        F.col(geometry),
+        F.coalesce(F.col(geometry), F.lit("null")),
         F.lit(',"properties":'),
         F.to_json(F.struct(*props)),
         F.lit("}"),

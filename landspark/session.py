@@ -9,21 +9,32 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+SCAN_TASKS = "spark.landspark.scanTasks"
+
+
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "landspark", driver_memory: str = "16g"
+    master: str = "local[*]",
+    shuffle_partitions: int | None = None,
+    app: str = "landspark",
+    driver_memory: str = "16g",
+    scan_tasks: int | None = None,
 ) -> SparkSession:
     """A session with AQE on, UTC timestamps and the web UI off.
 
+    The number of shuffle partitions is the deployment's unless given. ``scan_tasks``
+    deals every table that is read over so many tasks, for small files on one machine.
+
     ``hugeMethodLimit`` is set to the JVM's own limit for compiling a method
     (8000 bytes of bytecode): the geometry expressions can generate stage
     methods above it, which the JVM would then only interpret; above the
     limit Spark runs that stage with per-expression compiled code instead.
     """
+    counts = {"spark.sql.shuffle.partitions": shuffle_partitions, SCAN_TASKS: scan_tasks}
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config(map={k: str(n) for k, n in counts.items() if n})
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -38,7 +38,7 @@ def read_geojson(spark: SparkSession, path: str, whole_files: bool = False, id_p
     return f.where(F.try_variant_get(fv, "$.type", "string") == "Feature").select(
         "source_file",
         F.col("feature_index").cast("int").alias("feature_index"),
-        F.when(pid_text.rlike(r"^[0-9]+$"), pid_text.cast("long")).alias("plot_id"),
+        F.when(pid_text.rlike(r"^[0-9]+$"), pid_text.try_cast("long")).alias("plot_id"),
         "crs",
         F.to_json(F.variant_get(fv, "$.geometry", "variant")).alias("geometry"),
         F.to_json(F.variant_get(fv, "$.properties", "variant")).alias("properties"),

@@ -6,24 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landspark.functions import geojson as gj
+from landspark.session import SCAN_TASKS
 
 TABLES = ("schemes", "plots", "infra_features", "plot_uploads", "dem_tiles", "dem_pixels")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """One Parquet table ``<data_dir>/<name>.parquet``.
-
-    Geometry rows are expensive per row (JSON parsing, projection, array
-    lambdas), so a scan that yields fewer splits than the cluster has cores
-    (a small file or one large row group) is spread round-robin over the
-    cores first. A large table already scans as many splits and is left as it is.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One Parquet table ``<data_dir>/<name>.parquet``, over as many tasks as the session asks for, if it does."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    tasks = spark.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def plot_status(df: DataFrame, geometry: str = "geometry", crs: str | None = "crs", oriented: bool = True) -> DataFrame:

@@ -23,7 +23,7 @@ T0 = datetime(2024, 1, 1)
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    s = build_session("local[4]", 4, app="landspark-tests", driver_memory="4g")
+    s = build_session("local[4]", 4, app="landspark-tests", driver_memory="4g", scan_tasks=4)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
