@@ -46,6 +46,18 @@ def load_encoder(tokenizer_json: str):
     return tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoder, tokenizer_json: str, text: str) -> np.ndarray:
+    """The ids of a text. The encoder gives up on about a million white-space characters in a row; ``tokenizers`` does not."""
+    try:
+        return encoder.encode_to_numpy(text)
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        slower = Tokenizer.from_str(tokenizer_json)
+        slower.encode_special_tokens = True
+        return np.array(slower.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def difference(sizes: list[int], k: int) -> list[list[int]]:
     """Deal item numbers over ``k`` sets with near-equal sums by Karmarkar-Karp differencing.
 
@@ -175,7 +187,7 @@ def pack_documents(
         types = [pa.binary() if n == "tokens" else pa.int64() for n in names]
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or ""), np.uint32(end_id))
+                ids = np.append(token_ids(encoder, model.value, text.as_py() or ""), np.uint32(end_id))
                 n, whole = len(ids), len(ids) // capacity * capacity
                 emit([(doc, s, ids[s : s + capacity], n)] for s in range(0, whole, capacity))
                 start = whole

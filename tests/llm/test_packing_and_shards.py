@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from landspark.llm.packing import difference, fill_windows, load_encoder, pack_documents, read_tokenizer
+from landspark.llm.packing import difference, fill_windows, load_encoder, pack_documents, read_tokenizer, token_ids
 from landspark.llm.sharding import with_shard
 
 
@@ -36,6 +36,12 @@ def test_encoder_gives_the_ids_of_the_tokenizer_file():
         assert encoder.encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_encoded():
+    model = read_tokenizer()
+    ids = token_ids(load_encoder(model), model, "a" + " " * 1_500_000 + "b")
+    assert len(ids) == 1_500_001 and ids.dtype == np.uint32
+
+
 def test_every_token_is_packed_once(docs):
     texts = [(1, "one two three " * 900), (2, None), (3, ""), (4, "four"), (4, "four"), (None, "no id"), (5, "five six " * 300)]
     pieces = pack_documents(docs(*texts).coalesce(1), read_tokenizer()).collect()
