@@ -75,17 +75,14 @@ def projected_edges(df: DataFrame, keep: list[str], parts: str = "parts", params
     )
 
 
-def edge_arrays(pedges: DataFrame, key: list[str], extra: list[str] | None = None) -> DataFrame:
+def edge_arrays(pedges: DataFrame, key: list[str]) -> DataFrame:
     """Collect projected edges back per feature, with the metric bounding box.
 
-    Output: ``key + extra + [edges ARRAY<STRUCT<x1,y1,x2,y2>>, xmin, ymin, xmax, ymax]``.
+    Output: ``key + [edges ARRAY<STRUCT<x1,y1,x2,y2>>, xmin, ymin, xmax, ymax]``.
     The aggregate is partial per partition, and edges of a feature are adjacent
     after the explode, so each feature crosses the shuffle about once.
     """
-    extra = extra or []
-    aggs = [F.first(c).alias(c) for c in extra]
     return pedges.groupBy(*key).agg(
-        *aggs,
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
         F.least(F.min("x1"), F.min("x2")).alias("xmin"),
         F.least(F.min("y1"), F.min("y2")).alias("ymin"),

@@ -18,9 +18,11 @@ from landspark.operators.edges import edge_arrays, projected_edges
 
 
 def shapes(df: DataFrame, key: str, extra: list[str], params: Params = DEFAULT) -> DataFrame:
-    """Edge arrays with boxes: ``key, *extra, edges, xmin, ymin, xmax, ymax``."""
-    pe = projected_edges(df, [key, *extra], params=params)
-    return edge_arrays(pe, [key], extra)
+    """Edge arrays with boxes: ``key, *extra, edges, xmin, ymin, xmax, ymax``.
+
+    All of ``extra`` belongs to the key: one feature can be fetched for two schemes and is then a shape of each.
+    """
+    return edge_arrays(projected_edges(df, [key, *extra], params=params), [key, *extra])
 
 
 def shift_shapes(sh: DataFrame, dx: str, dy: str) -> DataFrame:

@@ -68,6 +68,16 @@ def test_enrichment_rules_and_unknown_scheme(spark, town):
     assert summary[1].n_plots == 5 and summary[1].extra_road == 1
 
 
+def test_a_feature_of_two_schemes_counts_in_each(spark, tables):
+    plots = [plot_row(i, square(72.5, 23.5, S), scheme=i) for i in (1, 2)]
+    inside, road = square(72.5003, 23.5003, 0.0002), _line((72.4, 23.5005), (72.6, 23.5005))
+    infra = [infra_row(7, inside, scheme=i, building="yes") for i in (1, 2)]
+    infra += [infra_row(8, road, scheme=i, highway="service") for i in (1, 2)]
+    got = {r.plot_id: r for r in enrichment.plot_enrichment(spark, tables(plots=plots, infra_features=infra)).collect()}
+    assert [got[i].building_count for i in (1, 2)] == [1, 1]
+    assert got[1].road_length_m == pytest.approx(102.3, rel=0.02) == got[2].road_length_m
+
+
 def test_road_along_boundary_counts_once(spark, tables):
     d = tables(
         plots=[plot_row(1, square(72.5, 23.5, S))],
