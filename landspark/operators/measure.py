@@ -8,8 +8,6 @@ small compared with UTM coordinates.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +52,16 @@ def feature_measures(pedges: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def shape_areas(sh: DataFrame, key: str) -> DataFrame:
+    """``key, area_sqm`` of oriented edge arrays with boxes; a shift changes neither, so stored shapes serve moved plots."""
+
+    def cross(e):
+        x, y = F.col("xmin"), F.col("ymin")
+        return (e["x1"] - x) * (e["y2"] - y) - (e["x2"] - x) * (e["y1"] - y)
+
+    return sh.select(key, (F.aggregate("edges", F.lit(0.0), lambda a, e: a + cross(e)) / 2).alias("area_sqm"))
+
+
 def plot_measures(plots: DataFrame, key: list[str], params: Params = DEFAULT) -> DataFrame:
     """Project usable plot geometry and measure it in one pass over its edges."""
     return feature_measures(projected_edges(plots, key, params=params), key)
@@ -105,6 +113,3 @@ def with_centre(df: DataFrame) -> DataFrame:
             "center_lat": F.col("min_lat") + (F.col("max_lat") - F.col("min_lat")) / 2.0,
         }
     )
-
-
-PI = math.pi

@@ -10,6 +10,7 @@ from landspark.operators.zonal import (
     lonlat_shapes,
     mosaic,
     pixel_centres_in,
+    pixel_slopes,
     plot_pixel_weights,
 )
 from landspark.sources.tables import read_table, usable_plots
@@ -145,6 +146,17 @@ def zonal_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plot_terrain_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage-weighted mean slope and steepest slope of the terrain on each plot, in degrees."""
+    slopes = pixel_slopes(mosaic(read_table(spark, data_dir, "dem_tiles"), read_table(spark, data_dir, "dem_pixels")))
+    found = plot_pixel_weights(_plot_lonlat(spark, data_dir), ["plot_id"]).join(slopes, ["col", "row"])
+    found = found.groupBy("plot_id").agg(
+        (F.sum(F.col("coverage") * F.col("slope_deg")) / F.sum("coverage")).alias("mean_slope_deg"),
+        F.max("slope_deg").alias("max_slope_deg"),
+    )
+    return read_table(spark, data_dir, "plots").select("plot_id").join(found, "plot_id", "left")
+
+
 def zonal_elevation_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain mean and range of the pixels whose centre lies in each plot."""
     plots = read_table(spark, data_dir, "plots")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landspark.config import DEFAULT, Params
-from landspark.functions.text import strip_ws
+from landspark.functions.text import plain_number, strip_ws
 from landspark.operators.overlay import building_hits, road_clips, shapes
 from landspark.session import materialize
-from landspark.sources.tables import read_table, scheme_features, usable_plots
+from landspark.sources.tables import latest_features, read_table, scheme_features, usable_plots
 
 
 def feature_inputs(infra: DataFrame, params: Params = DEFAULT):
@@ -29,6 +29,12 @@ def feature_inputs_from(features: DataFrame, params: Params = DEFAULT):
     return buildings, roads, served
 
 
+def kind_shapes(infra: DataFrame, kind: str, params: Params = DEFAULT) -> DataFrame:
+    """Metric edge arrays of the latest usable features with the tag ``kind`` (building or highway); no others are projected."""
+    f = scheme_features(infra).where(F.col(kind).isNotNull()).select("scheme_id", "feature_id", kind, "geom_type", "parts")
+    return materialize(shapes(f, "feature_id", ["scheme_id", "geom_type", kind], params))
+
+
 def plot_shapes(plots: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Metric edge arrays of usable plots, computed once: every overlay reads them more than once."""
     return materialize(shapes(usable_plots(plots), "plot_id", ["scheme_id"], params))
@@ -82,14 +88,14 @@ def enrich_with(
 def building_plot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (plot, building) of the same scheme whose closed geometries intersect."""
     plots = read_table(spark, data_dir, "plots")
-    buildings, _, _ = feature_inputs(read_table(spark, data_dir, "infra_features"))
+    buildings = kind_shapes(read_table(spark, data_dir, "infra_features"), "building")
     return building_hits(plot_shapes(plots), buildings)
 
 
 def building_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intersecting buildings per plot and the Built/Vacant status (0 for unusable geometry)."""
     plots = read_table(spark, data_dir, "plots")
-    buildings, _, _ = feature_inputs(read_table(spark, data_dir, "infra_features"))
+    buildings = kind_shapes(read_table(spark, data_dir, "infra_features"), "building")
     counts = building_hits(plot_shapes(plots), buildings).groupBy("plot_id").agg(F.count(F.lit(1)).alias("n"))
     cnt = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return plots.select("plot_id").join(counts, "plot_id", "left").select(
@@ -103,20 +109,45 @@ def building_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_clip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of each road inside each plot of its scheme (polygon roads: shared perimeter)."""
     plots = read_table(spark, data_dir, "plots")
-    _, roads, _ = feature_inputs(read_table(spark, data_dir, "infra_features"))
+    roads = kind_shapes(read_table(spark, data_dir, "infra_features"), "highway")
     return road_clips(plot_shapes(plots), roads)
 
 
 def road_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed clipped road length per plots row (0.0 without roads or usable geometry)."""
     plots = read_table(spark, data_dir, "plots")
-    _, roads, _ = feature_inputs(read_table(spark, data_dir, "infra_features"))
+    roads = kind_shapes(read_table(spark, data_dir, "infra_features"), "highway")
     lengths = road_clips(plot_shapes(plots), roads).groupBy("plot_id").agg(F.sum("clip_m").alias("l"))
     return plots.select("plot_id").join(lengths, "plot_id", "left").select(
         "plot_id", F.coalesce(F.col("l"), F.lit(0.0)).alias("road_length_m")
     )
 
 
+def road_access_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and clipped length of the roads inside each plot by road class, to tell tracks from roads for vehicles."""
+    plots = read_table(spark, data_dir, "plots")
+    roads = kind_shapes(read_table(spark, data_dir, "infra_features"), "highway")
+    classes = roads.select("scheme_id", "feature_id", F.lower(strip_ws(F.col("highway"))).alias("road_class"))
+    clips = road_clips(plot_shapes(plots), roads).join(plots.select("plot_id", "scheme_id"), "plot_id")
+    return clips.join(classes, ["scheme_id", "feature_id"]).groupBy("plot_id", "road_class").agg(
+        F.count(F.lit(1)).alias("n_roads"), F.sum("clip_m").alias("road_length_m")
+    )
+
+
+def building_height_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings on each plot, how many of them have a numeric height, and the mean of these heights."""
+    plots, infra = (read_table(spark, data_dir, t) for t in ("plots", "infra_features"))
+    heights = latest_features(infra).select("scheme_id", "feature_id", plain_number(F.col("height")).alias("height_m"))
+    hits = building_hits(plot_shapes(plots), kind_shapes(infra, "building")).join(heights, ["scheme_id", "feature_id"])
+    found = hits.groupBy("plot_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("height_m").alias("n_heights"), F.avg("height_m").alias("mean_height_m")
+    )
+    none = F.lit(0).cast("long")
+    return plots.select("plot_id").join(found, "plot_id", "left").select(
+        "plot_id", F.coalesce("n", none).alias("building_count"), F.coalesce("n_heights", none).alias("n_heights"), "mean_height_m"
+    )
+
+
 def plot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Built/Vacant status, clipped road length and road-access flag of every plot."""
     plots = read_table(spark, data_dir, "plots")
@@ -153,7 +184,7 @@ def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_use_build_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Built and vacant counts per scheme and cleaned zoning class."""
     plots = read_table(spark, data_dir, "plots")
-    buildings, _, _ = feature_inputs(read_table(spark, data_dir, "infra_features"))
+    buildings = kind_shapes(read_table(spark, data_dir, "infra_features"), "building")
     hit = building_hits(plot_shapes(plots), buildings).select("plot_id").distinct().withColumn("_b", F.lit(1))
     cls = F.lower(strip_ws(F.col("land_use")))
     p = plots.select("plot_id", "scheme_id", F.when(cls.isNull() | (cls == ""), "unknown").otherwise(cls).alias("land_use_class"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landspark.functions import geojson as gj
@@ -216,7 +216,15 @@ def road_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return road_map_layer_frame(read_table(spark, data_dir, "infra_features")).drop("geometry")
 
 
-def write_geojson_lines(df: DataFrame, geometry: str, props: list[str], path: str) -> None:
+def replacing(df: DataFrame, split_by: tuple[str, ...] = ()) -> DataFrameWriter:
+    """A writer that replaces what an earlier run left: everything, or with ``split_by`` only the parts that ``df`` has."""
+    if not split_by:
+        return df.write.mode("overwrite")
+    balanced = df.hint("rebalance", *[F.col(c) for c in split_by])  # few files a part, and large parts over several tasks
+    return balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*split_by)
+
+
+def write_geojson_lines(df: DataFrame, geometry: str, props: list[str], path: str, split_by: tuple[str, ...] = ()) -> None:
     """Write one GeoJSON Feature per line: the geometry text and the given columns as properties."""
     feature = F.concat(
         F.lit('{"type":"Feature","geometry":'),
@@ -225,7 +233,7 @@ def write_geojson_lines(df: DataFrame, geometry: str, props: list[str], path: st
         F.to_json(F.struct(*props)),
         F.lit("}"),
     )
-    df.select(feature.alias("value")).write.mode("overwrite").text(path)
+    replacing(df.select(feature.alias("value"), *split_by), split_by).text(path)
 
 
 # Reference SQL: distinct roads of a scheme with the same type and the same coordinate values.
