@@ -90,7 +90,8 @@ def group_hulls(points: DataFrame) -> DataFrame:
     """Hull corners of ``points(scheme_id, lon, lat)`` per scheme, numbered counter-clockwise
     from the corner with the smallest lat, then lon."""
     partial = points.select(F.col("scheme_id").cast("long"), "lon", "lat").mapInPandas(_partial, HULL_SCHEMA)
-    return partial.groupBy("scheme_id").applyInPandas(_final, VERTEX_SCHEMA)
+    spread = partial.repartition("scheme_id", F.pmod(F.xxhash64("lon", "lat"), F.lit(64)))  # a scheme may lie in very many input parts
+    return spread.mapInPandas(_partial, HULL_SCHEMA).groupBy("scheme_id").applyInPandas(_final, VERTEX_SCHEMA)
 
 
 def hull_edges(vertices: DataFrame) -> DataFrame:

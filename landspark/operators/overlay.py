@@ -44,9 +44,20 @@ def shift_shapes(sh: DataFrame, dx: str, dy: str) -> DataFrame:
     )
 
 
-def segments_of(sh: DataFrame, key: str, extra: list[str]) -> DataFrame:
-    """One row per segment of an edge-array frame, with the segment's own box."""
-    s = sh.select(key, *extra, F.explode("edges").alias("seg"))
+def segments_of(sh: DataFrame, key: str, extra: list[str], longest: float = DEFAULT.cell_m) -> DataFrame:
+    """The segments of an edge-array frame, each with its own box.
+
+    Segments over ``longest`` metres come in equal pieces, whose boxes cover few cells beside those that the
+    segment crosses. Lengths of the pieces add up and the nearest piece is as near as the segment.
+    """
+    s = sh.select(key, *extra, F.inline("edges"))
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    s = s.withColumn("n", F.greatest(F.lit(1), F.ceil(F.greatest(F.abs(dx), F.abs(dy)) / longest).cast("int")))
+    s = s.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    at = lambda i: (F.col("x1") + dx * (i / F.col("n")), F.col("y1") + dy * (i / F.col("n")))
+    (x1, y1), (x2, y2), last = at(F.col("i")), at(F.col("i") + 1), F.col("i") + 1 == F.col("n")
+    ends = {"x1": x1, "y1": y1, "x2": F.when(last, F.col("x2")).otherwise(x2), "y2": F.when(last, F.col("y2")).otherwise(y2)}
+    s = s.select(key, *extra, F.struct(*[c.alias(name) for name, c in ends.items()]).alias("seg"))
     return s.withColumns(
         {
             "xmin": F.least(F.col("seg.x1"), F.col("seg.x2")),

@@ -7,7 +7,9 @@ import pytest
 
 from conftest import INFRA_SCHEMA, PLOTS_SCHEMA, T0, infra_row, plot_row, square
 from landspark.config import Params
+from landspark.operators.cells import explode_cells
 from landspark.operators.measure import plot_measures
+from landspark.operators.overlay import segments_of
 from landspark.plans import elevation, enrichment
 from landspark.plans.files import FileRun, read_plans
 from landspark.plans.zones import ZonedSchemes
@@ -99,3 +101,12 @@ def test_a_rerun_replaces_the_outputs_of_its_files_only(spark, tmp_path):
     assert written("*") == want and written("a") == want
     assert spark.read.parquet(f"{tmp_path}/out/alignment_report").count() == 2
     assert spark.read.text(f"{tmp_path}/out/building_map_layer").count() == 2
+
+
+def test_a_long_segment_reaches_few_cells_beside_its_own(spark):
+    ends = "array(named_struct('x1', 10.0D, 'y1', -5.0D, 'x2', 5010.0D, 'y2', 4995.0D))"
+    pieces = segments_of(spark.sql(f"SELECT 1 AS id, {ends} AS edges"), "id", [])
+    found = sorted(tuple(r.seg) for r in pieces.collect())
+    assert found[0][:2] == (10.0, -5.0) and found[-1][2:] == (5010.0, 4995.0)
+    assert all(a[2:] == b[:2] for a, b in zip(found, found[1:]))  # no gaps
+    assert explode_cells(pieces, 120.0).count() <= 4 * len(found) < 200  # its whole box covers 1,764 cells
