@@ -1,19 +1,20 @@
-"""Find licence notices in documents, paragraph by paragraph.
+"""Find licence notices in documents, however their lines are wrapped.
 
-A logistic regression over hashed words and word pairs says which licence family a
-paragraph belongs to, or none. It learns from varied copies of well-known notices and from
-ordinary paragraphs of the corpus. A prediction counts once the paragraph also has most
-of the words of one of the family's notices.
+A notice is a passage with most of the word pairs of a well-known wording. It may run over
+several lines, with comment signs between them, but not over a line without words. A
+logistic regression over the hashed words and word pairs of the passage and its
+surroundings then says how sure its licence family is. It learns from varied copies of
+the wordings and from ordinary lines of the corpus.
 """
 
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,10 +67,9 @@ NOTICES = {
 FAMILIES = list(NOTICES)
 FEATURES = 1 << 15
 FOUND = "array<struct<paragraph:int,family:string,confidence:double>>"
-
-
-def words_of(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+# Signs outside ASCII that part words, such as curly quotes and no-break spaces.
+SIGNS = "[\u00a0-\u00bf\u2000-\u206f]"
+AROUND = 3  # words on each side of a notice that the classifier also sees
 
 
 def varied(notice: str, draws: random.Random) -> str:
@@ -79,21 +79,25 @@ def varied(notice: str, draws: random.Random) -> str:
     return before + " ".join(words) + draws.choice(("", ".", ".", " (see LICENSE)."))
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hashed words and word pairs, and weight of each, for the lines of all texts; and where lines start."""
-    data, offsets = text_bytes(texts)
-    breaks = np.flatnonzero(data == 10) + 1
-    starts = np.union1d(breaks, offsets)
-    starts = starts[starts < len(data)] if len(data) else starts[:0]
-    _, _, hashes, row = find_words(data, np.append(starts, len(data)))
+def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and line of every word of all texts, the first word of each text, and the first line of each text (one entry more than texts)."""
+    data, offsets = text_bytes(pc.replace_substring_regex(texts, SIGNS, " "))
+    starts = np.union1d(np.flatnonzero(data == 10) + 1, offsets)
+    starts = starts[starts < len(data)]
+    begins, _, hashes, line = find_words(data, np.append(starts, len(data)))
+    return hashes, line, np.searchsorted(begins, offsets), np.searchsorted(starts, offsets)
+
+
+def pair_hashes(hashes: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
-        pairs = hashes[:-1] * np.uint64(31) + hashes[1:]
-        pairs *= np.uint64(0x9E3779B97F4A7C15)
-    together = row[1:] == row[:-1]
-    index = np.concatenate([hashes, pairs[together]]) >> np.uint64(49)
-    rows = np.concatenate([row, row[1:][together]])
-    order = np.argsort(rows, kind="stable")
-    return rows[order], index[order].astype(np.int64), starts
+        return (hashes[:-1] * np.uint64(31) + hashes[1:]) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def features(hashes: np.ndarray, passages: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hashed words and word pairs of passages, given by their first word and the word after their last."""
+    parts = [np.concatenate([hashes[a:b], pair_hashes(hashes[a:b])]) for a, b in passages]
+    rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    return rows, (np.concatenate([np.zeros(0, np.uint64), *parts]) >> np.uint64(49)).astype(np.int64)
 
 
 def class_scores(rows: np.ndarray, index: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
@@ -116,9 +120,10 @@ def fit_classifier(ordinary: list[str], copies: int = 40, steps: int = 120) -> n
     """Weights of a multinomial logistic regression, divided by the temperature that suits held-out examples."""
     draws = random.Random(3)
     known = [(varied(n, draws), k) for k, f in enumerate(FAMILIES) for n in NOTICES[f] for _ in range(copies)]
-    examples = known + [(t, len(FAMILIES)) for t in ordinary if not confirmed(t)]
+    examples = known + [(t, len(FAMILIES)) for t in ordinary if not find_notices(*read_words(pa.array([t]))[:2], np.zeros(1, int))]
     draws.shuffle(examples)
-    rows, index, _ = features(pa.array([t.replace("\n", " ") + " ." for t, _ in examples]))
+    hashes, _, first, _ = read_words(pa.array([t for t, _ in examples]))
+    rows, index = features(hashes, list(zip(first[:-1], first[1:])))
     target = np.eye(len(FAMILIES) + 1, dtype=np.float32)[[k for _, k in examples]]
     counts = np.bincount(rows, minlength=len(examples))
     value = 1 / np.sqrt(counts[rows])
@@ -134,15 +139,43 @@ def fit_classifier(ordinary: list[str], copies: int = 40, steps: int = 120) -> n
     return weights / min((0.25, 0.5, 1.0, 1.5, 2.0, 3.0), key=loss) if len(scores) else weights
 
 
-NOTICE_WORDS = {f: [words_of(n) for n in notices] for f, notices in NOTICES.items()}
+NOTICE_PAIRS = [(k, np.unique(pair_hashes(read_words(pa.array([n]))[0]))) for k, f in enumerate(FAMILIES) for n in NOTICES[f]]
+PAIRS = np.unique(np.concatenate([pairs for _, pairs in NOTICE_PAIRS]))
+IN_NOTICE = np.array([np.isin(PAIRS, pairs) for _, pairs in NOTICE_PAIRS])
 
 
-def confirmed(paragraph: str, family: str | None = None) -> bool:
-    """Whether a paragraph has four fifths of the word pairs of a notice of the family (by default of any)."""
-    words = words_of(paragraph)
-    pairs = set(zip(words, words[1:]))
-    notices = [n for f in ([family] if family else FAMILIES) for n in NOTICE_WORDS[f]]
-    return any(sum(p in pairs for p in zip(n, n[1:])) >= 0.8 * (len(n) - 1) for n in notices)
+def find_notices(hashes: np.ndarray, line: np.ndarray, first_lines: np.ndarray) -> list[tuple[int, int, int]]:
+    """First word, last word and family number of the passages with four fifths of the word pairs of a notice.
+
+    Of passages that overlap, the one with the most pairs of its notice counts.
+    """
+    if len(hashes) < 2:
+        return []
+    pairs = pair_hashes(hashes)
+    number = np.minimum(np.searchsorted(PAIRS, pairs), len(PAIRS) - 1)
+    # A paragraph ends at a line without words and with its text.
+    ends = (np.diff(line) > 1) | (np.searchsorted(first_lines, line[1:], "right") > np.searchsorted(first_lines, line[:-1], "right"))
+    hits = np.flatnonzero((PAIRS[number] == pairs) & ~ends)
+    number, place = number[hits], hits + 1000 * np.cumsum(ends)[hits]
+    found = []
+    for (family, own), member in zip(NOTICE_PAIRS, IN_NOTICE, strict=True):
+        at = np.flatnonzero(member[number])
+        least, reach = -(-4 * len(own) // 5), len(own) + len(own) // 4
+        if len(at) < least:
+            continue
+        spots = place[at]
+        stops = np.searchsorted(spots, spots + reach)
+        for i in np.flatnonzero(stops - np.arange(len(at)) >= least).tolist():
+            inside = at[i : stops[i]]
+            have = len(set(number[inside].tolist()))
+            if have >= least:
+                found.append((-have, int(hits[inside[-1]] - hits[inside[0]]), int(hits[inside[0]]), family))
+    taken, chosen = np.zeros(len(hashes), bool), []
+    for _, length, start, family in sorted(found):
+        if not taken[start : start + length + 2].any():
+            taken[start : start + length + 2] = True
+            chosen.append((start, start + length + 1, family))
+    return sorted(chosen)
 
 
 def classifier_for(docs: DataFrame, text_col: str = "text", ordinary: int = 2000) -> np.ndarray:
@@ -156,24 +189,28 @@ def classifier_for(docs: DataFrame, text_col: str = "text", ordinary: int = 2000
 
 
 def licence_notices(text: Column, weights: np.ndarray, least: float = 0.5) -> Column:
-    """The licence notices of a text: ``paragraph`` (line number from 0), ``family``, ``confidence`` (at least ``least``).
+    """The licence notices of a text: ``paragraph`` (number of the line, from 0, in which the notice begins), ``family``, ``confidence``.
 
-    A null or empty text has none.
+    ``confidence`` is the chance of the family against that of no notice, and at least ``least``. A
+    family counts once for each line. A null or empty text has none.
     """
 
     def search(texts: pa.Array) -> list[list[dict]]:
-        data, offsets = text_bytes(texts)
-        rows, index, starts = features(texts)
-        chance = softmax(class_scores(rows, index, weights, len(starts)))
-        found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for line in np.flatnonzero((chance[:, :-1].max(axis=1, initial=0) >= least)).tolist():
-            family = FAMILIES[int(chance[line, :-1].argmax())]
-            start, end = int(starts[line]), int(starts[line + 1]) if line + 1 < len(starts) else len(data)
-            if confirmed(data[start:end].tobytes().decode(), family):
-                doc = int(np.searchsorted(offsets, start, "right")) - 1
-                number = int(np.count_nonzero(data[offsets[doc] : start] == 10))
-                found[doc].append({"paragraph": number, "family": family, "confidence": float(chance[line, :-1].max())})
-        return found
+        hashes, line, _, first_lines = read_words(texts)
+        notices = find_notices(hashes, line, first_lines)
+        passages = [
+            (max(a - AROUND, int(np.searchsorted(line, line[a]))), min(b + 1 + AROUND, int(np.searchsorted(line, line[b], "right"))))
+            for a, b, _ in notices
+        ]
+        chances = softmax(class_scores(*features(hashes, passages), weights, len(passages)))
+        found: list[dict[tuple, float]] = [{} for _ in range(len(texts))]
+        for (start, _, family), chance in zip(notices, chances.astype(float), strict=True):
+            sure = float(chance[family] / max(chance[family] + chance[-1], 1e-30))
+            if sure >= least:
+                doc = int(np.searchsorted(first_lines, line[start], "right")) - 1
+                key = int(line[start] - first_lines[doc]), FAMILIES[family]
+                found[doc][key] = max(sure, found[doc].get(key, 0.0))
+        return [[{"paragraph": n, "family": f, "confidence": c} for (n, f), c in own.items()] for own in found]
 
     @F.arrow_udf(FOUND)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

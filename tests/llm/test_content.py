@@ -89,3 +89,32 @@ def test_licence_notices_and_their_lines(spark):
     found = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", licence_notices(F.col("text"), weights))
     got = {i: [(n.paragraph, n.family) for n in notices] for i, notices in found.collect()}
     assert got == {0: [(2, "MIT")], 1: [(0, "Apache"), (1, "all rights reserved")], 2: [], 3: [], 4: []}
+
+
+def test_wrapped_licence_notices_are_found(spark):
+    draws = random.Random(8)
+    weights = fit_classifier([sentence(draws, "we released the work under the bridge with rights and a story", 25) for _ in range(300)])
+    mit = """MIT License
+
+Copyright (c) 2020 Some One
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+    bsd = """/*
+ * Copyright (c) 2020, Some One
+ * All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ */"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    parted = "Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted provided that the following"
+    texts = [mit, bsd, gpl, parted]
+    found = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", licence_notices(F.col("text"), weights))
+    got = {i: {(n.paragraph, n.family) for n in notices} for i, notices in found.collect()}
+    assert (4, "MIT") in got[0] and {f for _, f in got[0]} == {"MIT"}
+    assert got[1] == {(2, "all rights reserved"), (4, "BSD")} and got[2] == {(0, "GPL")} and got[3] == set()
