@@ -21,49 +21,85 @@ from pyspark.sql import functions as F
 from landspark.llm.blocks import BLOCK_BYTES, text_bytes
 from landspark.llm.words import find_words
 
-# Usual notices of each licence family.
+GNU_TERMS = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+# What each licence family is called, without lead-in words and version numbers, and sentences of its notices.
 NOTICES = {
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-    ),
+    "Apache": ("Apache License", "Apache Software License", "Apache 2.0", "apache.org/licenses/LICENSE"),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Released under the BSD 3-Clause License",
-        "Use of this source code is governed by a BSD-style license",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ),
-    "CC BY": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-        "Licensed under CC BY 4.0",
+        "BSD-style license",
+        "BSD 2-Clause",
+        "BSD 3-Clause",
+        "BSD 4-Clause",
+        "Clause BSD",
     ),
+    "CC BY": ("Creative Commons Attribution", "creativecommons.org/licenses/by"),
     "CC BY-NC": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "Licensed under CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution Non-Commercial",
+        "creativecommons.org/licenses/by-nc",
     ),
     "CC BY-SA": (
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-        "Licensed under CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution Share-Alike",
+        "creativecommons.org/licenses/by-sa",
     ),
     "CC0": (
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
-        "Released under CC0 1.0 Universal, public domain dedication",
+        "Creative Commons Zero",
+        "creativecommons.org/publicdomain/zero",
     ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+    "GPL": (GNU_TERMS.format("General Public License"), "GNU General Public License", "GNU Public License", "GNU GPL"),
+    "LGPL": (
+        GNU_TERMS.format("Lesser General Public License"),
+        GNU_TERMS.format("Library General Public License"),
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
     ),
-    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version 2.1",),
     "MIT": (
-        "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
+        "MIT/X11 License",
+        "opensource.org/licenses/MIT",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "MPL": ("Mozilla Public License", "mozilla.org/MPL"),
     "all rights reserved": ("All rights reserved",),
 }
+# Notices of licences of no family here that are much like those of a family.
+OTHERS = (
+    GNU_TERMS.format("Affero General Public License"),
+    "Creative Commons Attribution-NoDerivatives",
+    "Creative Commons Attribution-NoDerivs",
+    "Creative Commons Attribution No Derivatives",
+    "creativecommons.org/licenses/by-nd",
+)
+# Short names, which make a notice only together with other words.
+SHORT_NAMES = {
+    "Apache": ("Apache",),
+    "BSD": ("BSD",),
+    "CC BY": ("CC BY",),
+    "CC BY-NC": ("CC BY-NC",),
+    "CC BY-SA": ("CC BY-SA",),
+    "CC0": ("CC0",),
+    "GPL": ("GPL", "GPLv2", "GPLv3"),
+    "LGPL": ("LGPL", "LGPLv2", "LGPLv3"),
+    "MIT": ("MIT",),
+    "MPL": ("MPL",),
+}
+USES = ("{} License", "{} licensed", "License: {}", "SPDX-License-Identifier: {}") + tuple(
+    f"{verb} under {article}{{}}" for verb in ("licensed", "released", "distributed", "available") for article in ("", "the ", "a ")
+)
+VERSIONED = ("CC BY", "CC BY-NC", "CC BY-SA", "CC0", "GPL", "LGPL", "MPL")
+
+
+def with_short_names(family: str, notices: tuple[str, ...]) -> tuple[str, ...]:
+    """``notices`` and those that the short names of a family make."""
+    versions = tuple(f"{{}} {n}" for n in (1, 2, 3, 4)) if family in VERSIONED else ()
+    return notices + tuple(use.format(name) for name in SHORT_NAMES.get(family, ()) for use in USES + versions)
+
+
+NOTICES = {family: with_short_names(family, notices) for family, notices in NOTICES.items()}
+OTHERS += tuple(use.format("CC BY-ND") for use in (*USES, "{} 1", "{} 2", "{} 3", "{} 4"))
 FAMILIES = list(NOTICES)
 FEATURES = 1 << 15
 FOUND = "array<struct<paragraph:int,family:string,confidence:double>>"
@@ -75,8 +111,16 @@ AROUND = 3  # words on each side of a notice that the classifier also sees
 def varied(notice: str, draws: random.Random) -> str:
     """A notice as documents have it: some words lost, a year or a name before it, other words behind."""
     words = [w for w in notice.split() if draws.random() > 0.08]
-    before = draws.choice(("", "", "Copyright 2021. ", "(c) 2019 The Authors. ", "This file is ", "# "))
-    return before + " ".join(words) + draws.choice(("", ".", ".", " (see LICENSE)."))
+    before = draws.choice(("", "", "Copyright 2021. ", "(c) 2019 The Authors. ", "This file is ", "Released under the ", "This work is licensed under a "))
+    return before + " ".join(words) + draws.choice(("", ".", ".", " (see LICENSE).", ", version 2.0.", " 4.0 International License", "-3.0-or-later"))
+
+
+def word_hash(word: str) -> np.uint64:
+    data = np.frombuffer(word.encode(), np.uint8)
+    return find_words(data, np.array([0, len(data)]))[2][0]
+
+
+SPELLINGS = [(word_hash(f"licence{end}"), word_hash(f"license{end}")) for end in ("", "d", "s")]
 
 
 def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +129,8 @@ def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     starts = np.union1d(np.flatnonzero(data == 10) + 1, offsets)
     starts = starts[starts < len(data)]
     begins, _, hashes, line = find_words(data, np.append(starts, len(data)))
+    for british, american in SPELLINGS:
+        hashes[hashes == british] = american
     return hashes, line, np.searchsorted(begins, offsets), np.searchsorted(starts, offsets)
 
 
@@ -116,10 +162,10 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def fit_classifier(ordinary: list[str], copies: int = 40, steps: int = 120) -> np.ndarray:
+def fit_classifier(ordinary: list[str], copies: int = 120, steps: int = 120) -> np.ndarray:
     """Weights of a multinomial logistic regression, divided by the temperature that suits held-out examples."""
     draws = random.Random(3)
-    known = [(varied(n, draws), k) for k, f in enumerate(FAMILIES) for n in NOTICES[f] for _ in range(copies)]
+    known = [(varied(draws.choice(NOTICES[f]), draws), k) for k, f in enumerate(FAMILIES) for _ in range(copies)]
     examples = known + [(t, len(FAMILIES)) for t in ordinary if not find_notices(*read_words(pa.array([t]))[:2], np.zeros(1, int))]
     draws.shuffle(examples)
     hashes, _, first, _ = read_words(pa.array([t for t, _ in examples]))
@@ -139,15 +185,18 @@ def fit_classifier(ordinary: list[str], copies: int = 40, steps: int = 120) -> n
     return weights / min((0.25, 0.5, 1.0, 1.5, 2.0, 3.0), key=loss) if len(scores) else weights
 
 
-NOTICE_PAIRS = [(k, np.unique(pair_hashes(read_words(pa.array([n]))[0]))) for k, f in enumerate(FAMILIES) for n in NOTICES[f]]
+NOTICE_PAIRS = [
+    (k, np.unique(pair_hashes(read_words(pa.array([n]))[0]))) for k, notices in enumerate([*NOTICES.values(), OTHERS]) for n in notices
+]
 PAIRS = np.unique(np.concatenate([pairs for _, pairs in NOTICE_PAIRS]))
 IN_NOTICE = np.array([np.isin(PAIRS, pairs) for _, pairs in NOTICE_PAIRS])
 
 
 def find_notices(hashes: np.ndarray, line: np.ndarray, first_lines: np.ndarray) -> list[tuple[int, int, int]]:
-    """First word, last word and family number of the passages with four fifths of the word pairs of a notice.
+    """First word, last word and family number of the passages with the word pairs of a notice.
 
-    Of passages that overlap, the one with the most pairs of its notice counts.
+    A name needs all of its pairs, a sentence four fifths. Of passages that overlap, the one with the
+    most pairs of its notice counts.
     """
     if len(hashes) < 2:
         return []
@@ -160,7 +209,8 @@ def find_notices(hashes: np.ndarray, line: np.ndarray, first_lines: np.ndarray)
     found = []
     for (family, own), member in zip(NOTICE_PAIRS, IN_NOTICE, strict=True):
         at = np.flatnonzero(member[number])
-        least, reach = -(-4 * len(own) // 5), len(own) + len(own) // 4
+        least = len(own) if len(own) < 10 else -(-4 * len(own) // 5)
+        reach = len(own) if len(own) < 10 else len(own) + len(own) // 4
         if len(at) < least:
             continue
         spots = place[at]
@@ -175,7 +225,7 @@ def find_notices(hashes: np.ndarray, line: np.ndarray, first_lines: np.ndarray)
         if not taken[start : start + length + 2].any():
             taken[start : start + length + 2] = True
             chosen.append((start, start + length + 1, family))
-    return sorted(chosen)
+    return sorted(c for c in chosen if c[2] < len(FAMILIES))
 
 
 def classifier_for(docs: DataFrame, text_col: str = "text", ordinary: int = 2000) -> np.ndarray:

@@ -118,3 +118,23 @@ in the Software without restriction"""
     got = {i: {(n.paragraph, n.family) for n in notices} for i, notices in found.collect()}
     assert (4, "MIT") in got[0] and {f for _, f in got[0]} == {"MIT"}
     assert got[1] == {(2, "all rights reserved"), (4, "BSD")} and got[2] == {(0, "GPL")} and got[3] == set()
+
+
+def test_usual_wordings_of_licence_notices(spark):
+    draws = random.Random(9)
+    weights = fit_classifier([sentence(draws, "we released the work under the bridge with rights and a story", 25) for _ in range(300)])
+    want = {
+        "Licensed under the MIT license.": ["MIT"],
+        "The MIT License (MIT)": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL"],
+        "SPDX-License-Identifier: BSD-2-Clause": ["BSD"],
+        "Licensed under CC BY 3.0": ["CC BY"],
+        "CC BY-SA 3.0": ["CC BY-SA"],
+        "under the GNU Lesser General Public Licence, version 3": ["LGPL"],
+        "Released under the \u201cApache License\u201d or the MIT license": ["Apache", "MIT"],
+        "Licensed under CC BY-ND 4.0": [],
+        "redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation": [],
+        "They sat under the bridge and released a story.": [],
+    }
+    found = spark.createDataFrame(list(enumerate(want)), "i int, text string").select("i", licence_notices(F.col("text"), weights)["family"])
+    assert {text: dict(found.collect())[i] for i, text in enumerate(want)} == want
