@@ -35,27 +35,25 @@ def load_encoder(tokenizer_json: str):
     """An encoder with the ids of a byte-level BPE ``tokenizer.json`` text.
 
     It gives the ids that the ``tokenizers`` library gives, about four times as fast.
-    Strings of special tokens in a text count as ordinary text.
+    Added tokens such as an end mark keep their own id where a text contains them.
     """
     import tiktoken
 
     model = json.loads(tokenizer_json)
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     letters = byte_of_letter()
     ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(encoder, tokenizer_json: str, text: str) -> np.ndarray:
     """The ids of a text. The encoder gives up on about a million white-space characters in a row; ``tokenizers`` does not."""
     try:
-        return encoder.encode_to_numpy(text)
+        return encoder.encode_to_numpy(text, allowed_special="all")
     except ValueError:
         from tokenizers import Tokenizer
 
-        slower = Tokenizer.from_str(tokenizer_json)
-        slower.encode_special_tokens = True
-        return np.array(slower.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def difference(sizes: list[int], k: int) -> list[list[int]]:

@@ -30,16 +30,16 @@ def test_encoder_gives_the_ids_of_the_tokenizer_file():
 
     model = read_tokenizer()
     other = Tokenizer.from_str(model)
-    other.encode_special_tokens = True
     encoder = load_encoder(model)
-    for text in ("Hello, world's  end\n\n 123", "äöü ¿qué? 漢字 \U0001f600", "", " ", "a<|endoftext|>b", "x" * 3000):
-        assert encoder.encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
+    for text in ("Hello, world's  end\n\n 123", "äöü ¿qué? 漢字 \U0001f600", "", " ", "a<|endoftext|>b", "a  <|endoftext|>\n <|endoftext|>", "x" * 3000):
+        assert token_ids(encoder, model, text).tolist() == other.encode(text, add_special_tokens=False).ids
 
 
 def test_very_long_white_space_is_encoded():
     model = read_tokenizer()
     ids = token_ids(load_encoder(model), model, "a" + " " * 1_500_000 + "b")
     assert len(ids) == 1_500_001 and ids.dtype == np.uint32
+    assert 50256 in token_ids(load_encoder(model), model, "a<|endoftext|>" + " " * 1_500_000 + "b")
 
 
 def test_every_token_is_packed_once(docs):
