@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 from landspark.session import materialize
 
 
+# White space other than the space and the line feed.
+ODD_SPACES = r"\t\x0B\f\r\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+
+
 def held(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
+def even_lines(text: Column) -> Column:
+    """The lines of a text without outer white space and with one space for each run of white space inside."""
+    even = F.regexp_replace(text, f"[{ODD_SPACES}][{ODD_SPACES} ]*| [{ODD_SPACES} ]+", " ")
+    return F.transform(F.split(even, "\n"), lambda line: F.trim(line))
+
+
 def line_table(text: Column) -> Column:
     """``hash`` and ``words`` of each line that has words."""
     words = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    lines = F.filter(even_lines(text), lambda line: line != "")
     return F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), words(line).alias("words")))
 
 
@@ -99,15 +109,15 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
 def without_lines(text: Column, runs: Column) -> Column:
     """``text`` less the lines in ``runs``, and less the lines without words between them."""
 
-    def places(lines):
-        numbered = F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i))
+    def places():
+        numbered = F.transform(even_lines(text), lambda line, i: F.when(line != "", i))
         return F.filter(numbered, lambda i: i.isNotNull())
 
     def kept(lines, at):
         gone = F.flatten(F.transform(runs, lambda r: F.sequence(F.get(at, r["begin"]), F.get(at, r["end"]))))
         return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
 
-    rest = lambda lines: held(places(lines), lambda at: F.transform(kept(lines, at), lambda i: F.get(lines, i)))
+    rest = lambda lines: held(places(), lambda at: F.transform(kept(lines, at), lambda i: F.get(lines, i)))
     return F.array_join(held(F.split(text, "\n"), rest), "\n")
 
 
@@ -115,7 +125,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50, removed: str | N
     """``docs`` with a ``text`` in which no run of lines with ``least_words`` words repeats an earlier one.
 
     Earlier is a smaller ``doc_id`` or a place further up in one text. Lines are compared without
-    outer spaces; lines without words never count. All columns stay; ``removed`` names one to add for
+    outer white space, and any run of white space inside is like one space; lines without words never count. All columns stay; ``removed`` names one to add for
     the number of removed lines. A text of which nothing is left becomes empty, a null text stays null.
     Rows that repeat an id and its text count as one document and are treated alike; a row
     without an id comes before all others.

@@ -83,6 +83,15 @@ def test_repeated_line_runs_go_from_later_texts(docs):
     assert drop_repeated_lines(docs().limit(0)).count() == 0
 
 
+def test_any_white_space_parts_the_words_of_repeated_lines(docs):
+    tabs, hard, padded = words(0, 60).replace(" ", "\t"), words(100, 60).replace(" ", "\u00a0"), words(200, 20).replace(" ", "    ")
+    lines = [words(300, 30), words(400, 30)]
+    rows = [(1, f"a\n{tabs}"), (2, f"b\n\t\n{tabs}\nc"), (3, f"d\n{hard}"), (4, f"e\n{hard}"), (5, f"f\n{padded}"), (6, f"g\n{padded}")]
+    rows += [(7, "\n".join(["h", *lines, "i"])), (8, "\r\n".join(["j", *lines, "k"]))]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs(*rows)).collect()}
+    assert found == dict(rows) | {2: "b\n\t\nc", 4: "e", 8: "j\r\nk"}
+
+
 def test_likeness_is_near_the_jaccard_similarity(docs):
     texts = [words(0, 600), words(200, 600), words(0, 600).upper(), words(5000, 600), None, "", "one two", "one two"]
     prints = docs(*enumerate(texts)).select("doc_id", fingerprint(F.col("text")).alias("f"))
