@@ -2,11 +2,13 @@
 
 Text is folded first: lower case, look-alike letters of other alphabets and digits or
 signs that stand for letters become plain letters. An Aho-Corasick automaton then finds
-the lexicon's word beginnings, except inside phrases in which they are harmless.
+the lexicon's word beginnings and short whole words, except inside phrases in which they
+are harmless.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,15 +28,18 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 FOLD = str.maketrans(LOOK_ALIKES | STAND_INS)
 HARMLESS = ("trash can", "trash bag", "trash bin", "clown fish", "pond scum", "idiot proof", "stupid simple")
 PREFIXES = range(4, 9)
+SHORT = range(2, 4)  # terms of these lengths are whole words
+# Short numbers, which would read as short words if their digits stood for letters.
+NUMBER = re.compile(r"(?<![\w@$])\d{2,3}(?![\w@$])")
 
 
 def fold(text: str) -> str:
-    return text.lower().translate(FOLD)
+    return NUMBER.sub(lambda n: "2" * len(n[0]), text.lower()).translate(FOLD)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word beginnings with weights, harmless phrases, and the terms of the score's logistic curve."""
+    """Word beginnings and short whole words with weights, harmless phrases, and the terms of the score's logistic curve."""
 
     weights: dict[str, float]
     harmless: tuple[str, ...] = HARMLESS
@@ -51,12 +56,14 @@ class Lexicon:
 
 
 def measure(text: str, automaton: ahocorasick.Automaton) -> tuple[float, int]:
-    """Summed weight of the lexicon terms that begin a word of a text, and its number of words."""
+    """Summed weight of the lexicon terms that begin a word of a text (or are one, if short), and its number of words."""
     text = fold(text)
     hits, shielded = [], []
     if len(automaton):
         for end, (length, weight) in automaton.iter(text):
             start = end + 1 - length
+            if weight is not None and length in SHORT and text[end + 1 : end + 2].isalpha():
+                continue
             if not start or not text[start - 1].isalpha():
                 (hits if weight is not None else shielded).append((start, end, weight))
     words = text.count(" ") + text.count("\n") + 1
@@ -84,7 +91,7 @@ def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float,
 
 
 def term_statistics(rows: DataFrame) -> DataFrame:
-    """For each word beginning: documents with it and its summed share of their words, by ``toxic``."""
+    """For each word beginning and short word: documents with it and its summed share of their words, by ``toxic``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
@@ -92,6 +99,7 @@ def term_statistics(rows: DataFrame) -> DataFrame:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = [w for w in map("".join, _letters(fold(text or "")))]
                 own = Counter(w[:n] for w in words for n in PREFIXES if len(w) >= n)
+                own.update(w for w in words if len(w) in SHORT)
                 for term, n in own.items():
                     docs[term, toxic] += 1
                     shares[term, toxic] += n / len(words)
@@ -110,10 +118,11 @@ def _letters(text: str) -> list[str]:
 
 
 def choose_terms(found: list, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """The most widespread terms, with the log of how much denser they are in toxic text; none begins another."""
+    """The most widespread terms, with the log of how much denser they are in toxic text; no word beginning begins another."""
     chosen: dict[str, float] = {}
     for row in sorted(found, key=lambda r: (-r.docs, -len(r.term), r.term)):
-        if not any(row.term.startswith(t) or t.startswith(row.term) for t in chosen):
+        longer = [] if len(row.term) in SHORT else [t for t in chosen if len(t) not in SHORT]
+        if not any(row.term.startswith(t) or t.startswith(row.term) for t in longer):
             chosen[row.term] = float(np.log((row.toxic / n_toxic + 1e-6) / (row.clean / n_clean + 1e-5)))
     return chosen
 

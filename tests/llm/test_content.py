@@ -8,7 +8,7 @@ from landspark.llm.decontamination import with_benchmark_overlap, without_spans
 from landspark.llm.fm_index import FMIndex
 from landspark.llm.language import fit_profiles, language
 from landspark.llm.licences import fit_classifier, licence_notices
-from landspark.llm.toxicity import fit_lexicon, toxicity
+from landspark.llm.toxicity import fit_lexicon, fold, toxicity
 
 
 def test_index_finds_every_place_of_a_phrase():
@@ -64,6 +64,19 @@ def test_toxic_texts_score_high_even_in_disguise(spark):
     assert spark.createDataFrame([("a",)], "text string").select(toxicity(F.col("text"), empty)).first()[0] < 0.01
 
 
+def test_short_insults_count_as_whole_words(spark):
+    draws = random.Random(10)
+    plain = "river stone walks under quiet morning light while people carry bread home"
+    rows = [(sentence(draws, plain, 40), 0) for _ in range(200)]
+    rows += [(sentence(draws, plain + " zas vo", 40), 1) for _ in range(60)]  # invented insults
+    lexicon = fit_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = ["you zas, vo zas", "you z4s, v0 z@s", "zasper vone people carry bread", "river vozas"]
+    scored = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", toxicity(F.col("text"), lexicon))
+    scores = dict(scored.collect())
+    assert scores[0] > 0.5 and scores[1] > 0.5 and max(scores[2], scores[3]) < 0.3
+    assert fold("455 people, a55") == "222 people, ass"
+
+
 def test_language_of_held_out_sentences(spark):
     draws = random.Random(6)
     speech = {"en": "the house with that which their other thing", "de": "das haus mit welchem ihre andere sache nicht"}
