@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from conftest import T0, infra_row, plot_row, square
+from small_tables import T0, infra_row, plot_row, square
 from landspark.plans import enrichment, hull
 
 S = 0.001  # plot side in degrees (about 100 m)

@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import plot_row, square
+from small_tables import plot_row, square
 from landspark.plans import pipeline
 from landspark.sources.geojson_files import read_geojson
 

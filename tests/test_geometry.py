@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import plot_row, square
+from small_tables import PLOTS_SCHEMA, plot_row, square
 from landspark.functions.projection import utm_forward, utm_inverse
 from landspark.plans import measures
 from landspark.sources.tables import plot_status
@@ -56,7 +56,6 @@ def test_status_of_unusable_rows(spark):
         plot_row(7, square(72.0, 23.0, 0.1), crs="urn:ogc:def:crs:OGC:1.3:CRS84"),
         plot_row(8, square(72.0, 23.0, 0.1), crs="epsg:4326"),
     ]
-    from conftest import PLOTS_SCHEMA
 
     df = plot_status(spark.createDataFrame(rows, PLOTS_SCHEMA))
     got = {r.plot_id: r.status for r in df.collect()}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import PLOTS_SCHEMA, plot_row, square
+from small_tables import PLOTS_SCHEMA, plot_row, square
 from landspark.plans import measures, overlaps
 
 S = 0.001

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import T0, infra_row, plot_row, square
+from small_tables import T0, infra_row, plot_row, square
 from landspark.plans import distance, enrichment, infra, measures, uploads
 from landspark.plans.pipeline import SchemeRun
 

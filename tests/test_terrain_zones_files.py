@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from conftest import INFRA_SCHEMA, PLOTS_SCHEMA, T0, infra_row, plot_row, square
+from small_tables import INFRA_SCHEMA, PLOTS_SCHEMA, T0, infra_row, plot_row, square
 from landspark.config import Params
 from landspark.operators.cells import explode_cells
 from landspark.operators.measure import plot_measures
