@@ -106,6 +106,15 @@ def polygon_intersects(poly: Column, other: Column, other_is_polygon: Column, ep
     )
 
 
+def crossing_place(s, e) -> Column:
+    """How far along segment ``s`` (over 0, under 1) edge ``e`` crosses it, NULL if it doesn't."""
+    dx, dy = s.x2 - s.x1, s.y2 - s.y1
+    den = dx * (e.y2 - e.y1) - dy * (e.x2 - e.x1)
+    t = F.try_divide((e.x1 - s.x1) * (e.y2 - e.y1) - (e.y1 - s.y1) * (e.x2 - e.x1), den)
+    u = F.try_divide((e.x1 - s.x1) * dy - (e.y1 - s.y1) * dx, den)
+    return F.when((F.abs(den) > 0) & (u >= 0) & (u <= 1) & (t > 0) & (t < 1), t)
+
+
 def with_clip(
     df: DataFrame, seg: str, edges: str, eps: float, inside: str, boundary: str, same_dir: str | None = None
 ) -> DataFrame:
