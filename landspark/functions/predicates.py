@@ -23,6 +23,11 @@ def _lit(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
+def held(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def point_seg_dist2(px: Column, py: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Squared distance from a point to a closed segment (a zero-length segment is a point)."""
     dx = x2 - x1
@@ -135,12 +140,6 @@ def with_clip(
     l2 = dxc * dxc + dyc * dyc
     e2 = F.lit(eps * eps)
 
-    def cross_t(e):
-        den = dxc * (e.y2 - e.y1) - dyc * (e.x2 - e.x1)
-        t = F.try_divide((e.x1 - s.x1) * (e.y2 - e.y1) - (e.y1 - s.y1) * (e.x2 - e.x1), den)
-        u = F.try_divide((e.x1 - s.x1) * dyc - (e.y1 - s.y1) * dxc, den)
-        return F.when((F.abs(den) > 0) & (u >= 0) & (u <= 1) & (t > 0) & (t < 1), t)
-
     def proj_t(ex, ey):
         t = F.try_divide((ex - s.x1) * dxc + (ey - s.y1) * dyc, l2)
         close = point_seg_dist2(ex, ey, s.x1, s.y1, s.x2, s.y2) <= e2
@@ -148,7 +147,7 @@ def with_clip(
 
     cand = F.concat(
         F.array(F.lit(0.0), F.lit(1.0)),
-        F.transform(F.col(edges), cross_t),
+        F.transform(F.col(edges), lambda e: crossing_place(s, e)),
         F.transform(F.col(edges), lambda e: proj_t(e.x1, e.y1)),
     )
     out = out.withColumn(p + "ts", F.array_sort(F.array_distinct(F.filter(cand, lambda t: t.isNotNull()))))
@@ -160,23 +159,21 @@ def with_clip(
         w = t1 - t0
         mx = s.x1 + dxc * (t0 + t1) / 2.0
         my = s.y1 + dyc * (t0 + t1) / 2.0
-        onb = on_boundary(mx, my, F.col(edges), eps)
-        ins = point_in_polygon(mx, my, F.col(edges))
-        fields = [
-            (acc["i"] + F.when(~onb & ins, w).otherwise(0.0)).alias("i"),
-            (acc["b"] + F.when(onb, w).otherwise(0.0)).alias("b"),
-        ]
-        if same_dir:
-            along = F.exists(
-                F.col(edges),
-                lambda e: (point_seg_dist2(mx, my, e.x1, e.y1, e.x2, e.y2) <= e2)
-                & ((e.x2 - e.x1) * dxc + (e.y2 - e.y1) * dyc > 0),
-            )
-            fields.append((acc["s"] + F.when(onb & along, w).otherwise(0.0)).alias("s"))
-        return F.struct(*fields)
-
-    zero_fields = [F.lit(0.0).alias("i"), F.lit(0.0).alias("b")] + ([F.lit(0.0).alias("s")] if same_dir else [])
-    zero = F.struct(*zero_fields)
+        along = F.exists(
+            F.col(edges),
+            lambda e: (point_seg_dist2(mx, my, e.x1, e.y1, e.x2, e.y2) <= e2)
+            & ((e.x2 - e.x1) * dxc + (e.y2 - e.y1) * dyc > 0),
+        )
+        border = F.when(along, "s").otherwise("b") if same_dir else F.lit("b")
+        where = F.when(on_boundary(mx, my, F.col(edges), eps), border).when(point_in_polygon(mx, my, F.col(edges)), "i")
+
+        def add(place):
+            fields = {"i": place == "i", "b": place.isin("b", "s"), "s": place == "s"}
+            return F.struct(*[(acc[f] + F.when(fields[f], w).otherwise(0.0)).alias(f) for f in ("i", "b", "s")])
+
+        return held(where, add)  # the place of a piece is found once, not once for each sum
+
+    zero = F.struct(*[F.lit(0.0).alias(f) for f in ("i", "b", "s")])
     out = out.withColumn(
         p + "r",
         F.when(l2 > 0, F.aggregate(F.sequence(F.lit(1), F.size(ts) - 1), zero, step)).otherwise(zero),
