@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landspark.config import WGS84_NAMES
+from landspark.functions.predicates import held
 
 COORD_SCHEMAS = {
     "Point": "array<double>",
@@ -35,8 +36,9 @@ def geom_type(geometry: Column) -> Column:
 
 
 def _coords(geometry: Column, gtype: str) -> Column:
-    schema = f"struct<coordinates:{COORD_SCHEMAS[gtype]}>"
-    return F.from_json(geometry, schema)["coordinates"]
+    """The coordinates of a geometry text, read as the only member of a list, so that text after its end makes it unreadable."""
+    members = F.from_json(F.concat(F.lit("["), geometry, F.lit("]")), f"array<struct<coordinates:{COORD_SCHEMAS[gtype]}>>")
+    return held(members, lambda m: F.when(F.size(m) == 1, m[0]["coordinates"]))
 
 
 def parse_parts(geometry: Column, gtype: Column) -> Column:
@@ -154,7 +156,7 @@ def orient_rings(parts: Column) -> Column:
 
 def is_wgs84(crs: Column) -> Column:
     """NULL or a WGS84 lon/lat name (case-insensitive)."""
-    return crs.isNull() | F.lower(F.trim(crs)).isin(*WGS84_NAMES)
+    return crs.isNull() | F.lower(crs).isin(*WGS84_NAMES)
 
 
 def n_positions(parts: Column) -> Column:

@@ -9,23 +9,23 @@ from landspark.config import DEFAULT, Params
 from landspark.functions.text import plain_number, strip_ws
 from landspark.operators.overlay import building_hits, road_clips, shapes
 from landspark.session import materialize
-from landspark.sources.tables import latest_features, read_table, scheme_features, usable_plots
+from landspark.sources.tables import fetched_features, latest_features, read_table, scheme_features, usable_plots
 
 
 def feature_inputs(infra: DataFrame, params: Params = DEFAULT):
     """Latest usable features split into building and road edge-array frames, plus the
     schemes that have at least one building or road."""
-    return feature_inputs_from(scheme_features(infra), params)
+    return feature_inputs_from(materialize(fetched_features(infra)), params)
 
 
 def feature_inputs_from(features: DataFrame, params: Params = DEFAULT):
-    """:func:`feature_inputs` from already parsed latest features (:func:`scheme_features`)."""
+    """:func:`feature_inputs` from stored latest features (:func:`fetched_features`); one with an unreadable geometry still serves its scheme."""
     f = features.where(F.col("building").isNotNull() | F.col("highway").isNotNull())
-    f = f.select("scheme_id", "feature_id", "building", "highway", "geom_type", "parts")
+    served = f.select("scheme_id").distinct()
+    f = f.where(F.col("parts").isNotNull()).select("scheme_id", "feature_id", "building", "highway", "geom_type", "parts")
     sh = materialize(shapes(f, "feature_id", ["scheme_id", "geom_type", "building", "highway"], params))
     buildings = sh.where(F.col("building").isNotNull())
     roads = sh.where(F.col("highway").isNotNull())
-    served = f.select("scheme_id").distinct()
     return buildings, roads, served
 
 

@@ -18,7 +18,7 @@ from landspark.plans.enrichment import enrich_with, feature_inputs_from
 from landspark.plans.infra import write_geojson_lines
 from landspark.plans.pipeline import moved_geometry
 from landspark.session import materialize
-from landspark.sources.tables import read_table, scheme_features, usable_plots
+from landspark.sources.tables import read_table, fetched_features, usable_plots
 
 
 def scheme_zones(schemes: DataFrame, usable: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -47,9 +47,9 @@ class ZonedSchemes:
 
     def __init__(self, schemes: DataFrame, plots: DataFrame, infra: DataFrame, params: Params = DEFAULT):
         self.plots, self.params = plots, params
-        usable, features = materialize(usable_plots(plots)), materialize(scheme_features(infra))
+        usable, features = materialize(usable_plots(plots)), materialize(fetched_features(infra))
         self.zones = materialize(scheme_zones(schemes, usable, params))
-        near = materialize(turned(features, self.zones))
+        near = materialize(turned(features.where(F.col("parts").isNotNull()), self.zones))
         self.alignment = Alignment(plots, infra, params, features=near, usable=turned(usable, self.zones))
         buildings, roads, _ = feature_inputs_from(near, params)
         served = features.where("building IS NOT NULL OR highway IS NOT NULL").select("scheme_id").distinct()

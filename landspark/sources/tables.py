@@ -97,12 +97,18 @@ def feature_geometry(df: DataFrame, geometry: str = "geometry", oriented: bool =
     return out.drop("_t", "_p")
 
 
+FEATURE_COLUMNS = ("scheme_id", "feature_id", "building", "highway", "height", "name", "geom_type", "parts")
+
+
+def fetched_features(infra: DataFrame) -> DataFrame:
+    """Latest version of every feature with a geometry: ``scheme_id, feature_id, building, highway, height, name,
+    geom_type, parts``. ``parts`` is NULL where the geometry is unreadable or empty."""
+    latest = latest_features(infra.select(*FEATURE_COLUMNS[:6], "geometry", "fetched_at"))
+    found = feature_geometry(latest.where(F.col("geometry").isNotNull()))
+    usable = F.col("geom_type").isNotNull() & (gj.n_positions(F.col("parts")) > 0)
+    return found.withColumn("parts", F.when(usable, F.col("parts"))).select(*FEATURE_COLUMNS)
+
+
 def scheme_features(infra: DataFrame) -> DataFrame:
-    """Latest version of every feature with usable geometry: ``scheme_id, feature_id,
-    building, highway, height, name, geom_type, parts``."""
-    latest = latest_features(infra.select("scheme_id", "feature_id", "building", "highway", "height", "name", "geometry", "fetched_at"))
-    return (
-        feature_geometry(latest)
-        .where(F.col("geom_type").isNotNull() & (gj.n_positions(F.col("parts")) > 0))
-        .select("scheme_id", "feature_id", "building", "highway", "height", "name", "geom_type", "parts")
-    )
+    """The :func:`fetched_features` whose geometry is usable."""
+    return fetched_features(infra).where(F.col("parts").isNotNull())
