@@ -2,11 +2,14 @@
 
 Each stage takes what the stage before it kept, as a table with the columns of
 ``documents``; the last returns the packed pieces. :func:`run` writes every stage's
-result as Parquet, so a lost executor or a stopped run costs one stage at most.
+result as Parquet, so a lost executor costs one stage at most, and a stopped run goes on
+after its last finished stage if it is given the same folder again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +73,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``, each result written to the shared checkpoint folder and read again."""
-    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), scratch_path(spark, "corpus")
+def finished(spark: SparkSession, pattern: str) -> str | None:
+    """The folder of a whole result whose path matches ``pattern``, if there is one."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over ``documents``, each result written and read again.
+
+    Results go to ``folder``, or to a new one in the shared checkpoint folder. Stages that an earlier
+    run has finished there are read, not computed again; what a stopped stage left behind is not touched.
+    """
+    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), folder or scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
+        path = finished(spark, f"{folder}/{number}-*")
+        if not path:
+            path = f"{folder}/{number}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -4,7 +4,8 @@ Lines are hashed. A window is the shortest run of lines from some line on that h
 enough words, and its least line hash marks it: documents that share such a run
 share a mark. Windows whose mark occurs once in the corpus are done with. The others
 join the first place of their run; from there the match is extended line by line
-both ways, and the later run is removed.
+both ways, and the later run is removed. Where a run overlaps its own first place, as a line
+said many times does, the first place stays whole.
 """
 
 from __future__ import annotations
@@ -98,12 +99,14 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     hashes = found.select("key", "hashes").dropDuplicates(["key"])
     around = neighbours(F.col("hashes"), F.col("first"), F.col("size"), least_words)
     sources = first.where("n > 1").select("run", "size", "source.key", "source.first").join(hashes, "key")
-    sources = sources.select("run", F.struct("key", "first").alias("source"), around.alias("other"))
+    sources = sources.select("run", F.struct("key", "first", "size").alias("source"), around.alias("other"))
     later = places.join(sources, "run").where((F.col("source.key") != F.col("key")) | (F.col("source.first") != F.col("first")))
     later = later.join(hashes, "key").withColumn("own", around)
     back, on = (alike(F.col(f"own.{side}"), F.col(f"other.{side}")) for side in ("before", "after"))
-    begin, end = F.col("first") - back, F.col("first") + F.col("size") - 1 + on
-    return later.groupBy("key").agg(F.collect_set(F.struct(begin.alias("begin"), end.alias("end"))).alias("runs"))
+    kept = F.when(F.col("source.key") == F.col("key"), F.col("source.first") + F.col("source.size")).otherwise(0)
+    begin, end = F.greatest(F.col("first") - back, kept), F.col("first") + F.col("size") - 1 + on
+    runs = later.select("key", begin.alias("begin"), end.alias("end")).where("begin <= end")
+    return runs.groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
 
 
 def without_lines(text: Column, runs: Column) -> Column:

@@ -83,6 +83,42 @@ def test_repeated_line_runs_go_from_later_texts(docs):
     assert drop_repeated_lines(docs().limit(0)).count() == 0
 
 
+def without_repeated_runs(rows, least=50):
+    """The same by trying every run of every text."""
+    lines = {i: t.split("\n") for i, t in rows}
+    first, later = {}, []
+    for i in sorted(lines):
+        for begin in range(len(lines[i])):
+            sizes = [n for n in range(1, len(lines[i]) - begin + 1) if len(" ".join(lines[i][begin : begin + n]).split()) >= least]
+            if sizes:
+                run = tuple(lines[i][begin : begin + sizes[0]])
+                if first.setdefault(run, (i, begin)) != (i, begin):
+                    later.append((i, begin, *first[run], sizes[0]))
+    gone = {i: set() for i in lines}
+    for i, begin, source, at, size in later:
+        own, other, back, on = lines[i], lines[source], 0, size
+        while back < min(begin, at) and own[begin - back - 1] == other[at - back - 1]:
+            back += 1
+        while begin + on < len(own) and at + on < len(other) and own[begin + on] == other[at + on]:
+            on += 1
+        kept = set(range(at, at + size)) if source == i else set()
+        gone[i] |= {n for n in range(begin - back, begin + on) if not kept or n > max(kept)}
+    return {i: "\n".join(line for n, line in enumerate(own) if n not in gone[i]) for i, own in lines.items()}
+
+
+def test_repeated_line_runs_like_trying_every_run(docs):
+    draw = np.random.default_rng(9)
+    lines = [words(100 * i, int(n)) for i, n in enumerate(draw.integers(5, 30, 12))]
+    passages = [[lines[j] for j in draw.integers(0, 12, 8)] for _ in range(5)]
+    rows = [(1, "\n".join([words(0, 10)] * 6)), (2, "\n".join([lines[0], lines[1]] * 9))]
+    for i in range(3, 60):
+        parts = [passages[j] if draw.random() < 0.5 else [lines[k] for k in draw.integers(0, 12, 3)] for j in draw.integers(0, 5, 3)]
+        rows.append((i, "\n".join(line for part in parts for line in part)))
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs(*rows)).collect()}
+    assert found[1] == "\n".join([words(0, 10)] * 5)  # the first fifty words stay
+    assert found == without_repeated_runs(rows)
+
+
 def test_any_white_space_parts_the_words_of_repeated_lines(docs):
     tabs, hard, padded = words(0, 60).replace(" ", "\t"), words(100, 60).replace(" ", "\u00a0"), words(200, 20).replace(" ", "    ")
     lines = [words(300, 30), words(400, 30)]
