@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landspark.llm.components import connected_components
+from landspark.operators.components import connected_components
 from landspark.session import materialize
 
 NODE = 32  # entries under a node of the index
@@ -138,8 +138,8 @@ def near_links(prints: DataFrame, distance: int, group_size: int) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct ``fingerprint`` values within ``distance`` (up to 3) bits.
 
     Fingerprints meet in groups that agree on some bits; groups of more than ``group_size`` (at
-    least 2048) are split by further bits. A task searches one group at a time and returns a link to the
-    least member of each connected part, never all pairs.
+    least 2048) are split by further bits. A task searches whole groups, as many as come at a time, and returns
+    a link to one member of each connected part, never all pairs.
     """
     signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
     first, *deeper = split_masks()
@@ -163,22 +163,11 @@ def near_links(prints: DataFrame, distance: int, group_size: int) -> DataFrame:
         held = np.zeros((0, 3), np.int64)
 
         def links(rows: np.ndarray) -> pa.RecordBatch:
-            new = np.r_[True, (np.diff(rows[:, :2], axis=0) != 0).any(axis=1)]
-            starts = np.flatnonzero(new)
-            sizes = np.diff(np.r_[starts, len(rows)])
-            value = rows[:, 2].view(np.uint64)
-            root, group = np.arange(len(rows)), np.cumsum(new)
-            small = np.repeat(sizes <= NODE, sizes)
-            for step in range(1, NODE):
-                pair = np.flatnonzero((group[step:] == group[:-step]) & small[step:])
-                if not len(pair):
-                    break
-                near = pair[np.bitwise_count(value[pair] ^ value[pair + step]) <= distance]
-                link(root, near, near + step)
-            for start, size in zip(starts[sizes > NODE].tolist(), sizes[sizes > NODE].tolist()):
-                root[start : start + size] = start + GrayIndex(value[start : start + size]).groups(distance)
-            moved = root != np.arange(len(rows))
-            return pa.RecordBatch.from_arrays([pa.array(rows[moved, 2]), pa.array(rows[root[moved], 2])], ["a", "b"])
+            """Links among the members of some whole groups; one index serves them all, since near is near in any group."""
+            prints = rows[:, 2]
+            root = GrayIndex(prints.view(np.uint64)).groups(distance)
+            moved = prints[root] != prints
+            return pa.RecordBatch.from_arrays([pa.array(prints[moved]), pa.array(prints[root[moved]])], ["a", "b"])
 
         for batch in batches:
             rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])

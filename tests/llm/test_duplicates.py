@@ -3,11 +3,11 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from landspark.llm.components import connected_components
 from landspark.llm.fingerprints import fingerprint, likeness
 from landspark.llm.line_dedup import drop_repeated_lines
 from landspark.llm.simhash import GrayIndex, drop_near_duplicates, near_duplicates, near_fingerprints
 from landspark.llm.simhash import fingerprint as simhash
+from landspark.operators.components import connected_components
 
 
 def words(start: int, n: int) -> str:
@@ -43,6 +43,25 @@ def test_index_links_what_all_pairs_link():
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def test_components_like_comparing_all_fingerprints(spark):
+    """Chains of near fingerprints among random ones."""
+    draw = np.random.default_rng(7)
+    prints = list(draw.integers(0, 1 << 63, 700, dtype=np.uint64))
+    for start in prints[:60]:
+        for _ in range(draw.integers(1, 12)):
+            start = start ^ np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, 3, dtype=np.uint64))
+            prints.append(start)
+    prints = np.unique(np.array(prints))
+    group = list(range(len(prints)))
+    for i, j in near_pairs(prints, 3):
+        old, new = group[i], group[j]
+        group = [new if g == old else g for g in group]
+    signed = prints.view(np.int64).tolist()
+    found = dict(near_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long")).collect())
+    members = lambda groups: {frozenset(p for p, g in groups if g == one) for one in {g for _, g in groups}}
+    assert members(list(found.items())) == {m for m in members(list(zip(signed, group))) if len(m) > 1}
+
+
 def test_large_groups_are_split_without_losing_links(spark):
     dense = spark.range(3000).select((F.col("id") * 4).alias("fingerprint"))
     whole, split = (dict(near_fingerprints(dense, 1, size).collect()) for size in (20_000, 2048))
