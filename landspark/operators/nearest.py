@@ -16,7 +16,7 @@ road box, which lies in both boxes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landspark.config import DEFAULT, Params
@@ -24,6 +24,7 @@ from landspark.functions import geojson as gj
 from landspark.functions.predicates import any_part_inside
 from landspark.operators.cells import candidate_pairs, guarded
 from landspark.operators.overlay import segments_of
+from landspark.session import materialize
 
 
 def _closest_t(px: Column, py: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -129,3 +130,60 @@ def nearest_roads(plot_shapes: DataFrame, road_shapes: DataFrame, radius: float,
         F.col("m.d").alias("distance_m"), F.col("m.dx").alias("dx"), F.col("m.dy").alias("dy"),
         F.col("m.road_id").alias("road_feature_id"),
     )
+
+
+#: Steps of the road tree: a cell holds 8 x 8 cells of the step below it, so six steps reach from a city block to a continent.
+TREE_STEPS = 6
+TREE_BITS = 3
+CORNERS = ("xmin", "ymin", "xmax", "ymax")
+
+
+def _gap(a: str, b: str) -> Column:
+    """Distance between two boxes, 0 where they meet; never more than that of the shapes in them."""
+    A, B = F.col(a), F.col(b)
+    dx = F.greatest(F.lit(0.0), A.xmin - B.xmax, B.xmin - A.xmax)
+    return F.hypot(dx, F.greatest(F.lit(0.0), A.ymin - B.ymax, B.ymin - A.ymax))
+
+
+def _tree_step(cells: DataFrame, step: int) -> DataFrame:
+    """The cells of a step with roads, listed (at most 64) at the cell above them; those of the top step at their scheme."""
+    at = lambda c: F.shiftright(c, step * TREE_BITS)
+    box = F.struct(*[(F.min if c.endswith("min") else F.max)(c).alias(c) for c in CORNERS])
+    level = cells.groupBy("scheme_id", at("cx").alias("cx"), at("cy").alias("cy")).agg(box.alias("box"), F.min("point").alias("point"))
+    above = (lambda c: F.lit(0).cast("long")) if step == TREE_STEPS - 1 else (lambda c: F.shiftright(c, TREE_BITS))
+    return level.groupBy("scheme_id", above("cx").alias("px"), above("cy").alias("py")).agg(
+        F.collect_list(F.struct("cx", "cy", "box", "point")).alias("below")
+    )
+
+
+def nearest_road_anywhere(plot_shapes: DataFrame, road_shapes: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """``plot_id, scheme_id, distance_m`` from each plot's boundary to the nearest road line of its scheme, however far.
+
+    Roads lie in a tree of cells. Going down from the top, every plot keeps only the cells that can hold its
+    nearest road: those whose box is no farther than the nearest of the road points known so far. What is left at
+    the bottom, a few cells around the nearest road, is measured exactly.
+    """
+    pieces = segments_of(road_shapes, "feature_id", ["scheme_id"], params.cell_m)
+    cell = lambda lo, hi: F.floor((F.col(lo) + F.col(hi)) / (2 * params.cell_m)).cast("long")
+    pieces = materialize(pieces.select("scheme_id", "seg", *CORNERS, cell("xmin", "xmax").alias("cx"), cell("ymin", "ymax").alias("cy")))
+    corners = [(F.min if c.endswith("min") else F.max)(c).alias(c) for c in CORNERS]
+    point = F.min(F.struct(F.col("seg.x1").alias("x"), F.col("seg.y1").alias("y"))).alias("point")
+    cells = materialize(pieces.groupBy("scheme_id", "cx", "cy").agg(*corners, point))
+
+    start = F.struct(F.col("edges")[0]["x1"].alias("x"), F.col("edges")[0]["y1"].alias("y")).alias("start")
+    root = [F.lit(0).cast("long").alias(c) for c in ("px", "py")]
+    near = plot_shapes.select("plot_id", "scheme_id", F.struct(*CORNERS).alias("plot_box"), start, *root)
+    for step in reversed(range(TREE_STEPS)):
+        near = near.join(_tree_step(cells, step), ["scheme_id", "px", "py"])
+        near = near.select("plot_id", "scheme_id", "plot_box", "start", F.inline("below"))
+        reach = F.hypot(F.col("point.x") - F.col("start.x"), F.col("point.y") - F.col("start.y"))
+        near = near.withColumn("reach", F.min(reach).over(Window.partitionBy("plot_id", "scheme_id")))
+        near = near.where(_gap("plot_box", "box") <= F.col("reach") + params.touch_eps_m)
+        near = near.select("plot_id", "scheme_id", "plot_box", "start", "reach", F.col("cx").alias("px"), F.col("cy").alias("py"))
+    roads = pieces.select("scheme_id", F.col("cx").alias("px"), F.col("cy").alias("py"), F.col("seg").alias("road"), F.struct(*CORNERS).alias("box"))
+    near = near.join(roads, ["scheme_id", "px", "py"]).where(_gap("plot_box", "box") <= F.col("reach") + params.touch_eps_m)
+    sides = plot_shapes.select("plot_id", "scheme_id", "edges")
+    pairs = near.select("plot_id", "scheme_id", "road").join(sides, ["plot_id", "scheme_id"])
+    pairs = pairs.select("plot_id", "scheme_id", "road", F.explode("edges").alias("side"))
+    pairs = with_closest_pair(pairs, "side", "road", "cp")
+    return pairs.groupBy("plot_id", "scheme_id").agg(F.min("cp.d").alias("distance_m"))

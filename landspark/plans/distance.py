@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landspark.config import DEFAULT, Params
 from landspark.functions.predicates import any_part_inside
 from landspark.operators.cells import candidate_pairs, guarded
-from landspark.operators.nearest import nearest_roads
+from landspark.operators.nearest import nearest_road_anywhere, nearest_roads
 from landspark.operators.overlay import shapes
 from landspark.plans.enrichment import feature_inputs
 from landspark.session import materialize
@@ -25,32 +25,19 @@ def roads_inside(plot_sh: DataFrame, road_sh: DataFrame, params: Params = DEFAUL
     )
 
 
-def nearest_road_distance(
-    plot_sh: DataFrame, road_sh: DataFrame, params: Params = DEFAULT, first_radius: float = 30.0, growth: float = 8.0
-) -> DataFrame:
+def nearest_road_distance(plot_sh: DataFrame, road_sh: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """``plot_id, scheme_id, distance_m`` for every plot of a scheme with roads.
 
-    Each round is the exact bounded search of :func:`nearest_roads` (a pair
-    closer than the radius is the true nearest), run only for plots not yet
-    matched, with the radius and cell size multiplied by ``growth``. A scheme's
-    extent is finite, so the rounds end after a few steps; no round pairs a
-    plot with roads farther than its radius.
+    Most plots hold a road or have one within the radius of :func:`nearest_roads`, which also sees plots inside road
+    areas. Only the others are searched for without a limit.
     """
     served = road_sh.select("scheme_id").distinct()
     remaining = materialize(plot_sh.join(served, "scheme_id", "left_semi"))
     inside = materialize(roads_inside(remaining, road_sh, params).dropDuplicates(["plot_id"]))
-    found = [inside]
     remaining = materialize(remaining.join(inside, "plot_id", "left_anti"))
-    radius = first_radius
-    while not remaining.isEmpty():
-        hit = materialize(nearest_roads(remaining, road_sh, radius, params).select("plot_id", "scheme_id", "distance_m"))
-        found.append(hit)
-        remaining = materialize(remaining.join(hit, "plot_id", "left_anti"))
-        radius *= growth
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    close = materialize(nearest_roads(remaining, road_sh, params.search_radius_m, params).select("plot_id", "scheme_id", "distance_m"))
+    far = nearest_road_anywhere(materialize(remaining.join(close, "plot_id", "left_anti")), road_sh, params)
+    return inside.unionByName(close).unionByName(far)
 
 
 def plot_road_distance(spark: SparkSession, data_dir: str) -> DataFrame:
