@@ -1,10 +1,12 @@
 """Find licence notices in documents, however their lines are wrapped.
 
-A notice is a passage with most of the word pairs of a well-known wording. It may run over
-several lines, with comment signs between them, but not over a line without words. A
-logistic regression over the hashed words and word pairs of the passage and its
-surroundings then says how sure its licence family is. It learns from varied copies of
-the wordings and from ordinary lines of the corpus.
+A notice may run over several lines, with comment signs between them, but not over a line
+without words. Passages that share most word pairs with any well-known wording are looked
+at. A logistic regression over hashed words and word pairs names the licence family of such
+a passage, and the passage counts only if it also matches a wording of that family. The
+chance of the family against that of no notice, seen with the surroundings, is the
+confidence. The classifier learns from varied copies of the wordings, and from ordinary
+lines of the corpus and notices of other licences, which are of no family.
 """
 
 from __future__ import annotations
@@ -86,7 +88,7 @@ SHORT_NAMES = {
     "MIT": ("MIT",),
     "MPL": ("MPL",),
 }
-USES = ("{} License", "{} licensed", "License: {}", "SPDX-License-Identifier: {}") + tuple(
+USES = ("{} License", "{} licensed", "{} terms", "terms of the {}", "License: {}", "SPDX-License-Identifier: {}") + tuple(
     f"{verb} under {article}{{}}" for verb in ("licensed", "released", "distributed", "available") for article in ("", "the ", "a ")
 )
 VERSIONED = ("CC BY", "CC BY-NC", "CC BY-SA", "CC0", "GPL", "LGPL", "MPL")
@@ -109,8 +111,8 @@ AROUND = 3  # words on each side of a notice that the classifier also sees
 
 
 def varied(notice: str, draws: random.Random) -> str:
-    """A notice as documents have it: some words lost, a year or a name before it, other words behind."""
-    words = [w for w in notice.split() if draws.random() > 0.08]
+    """A notice as documents have it: some words lost but for names, a year or a name before it, other words behind."""
+    words = [w for w in notice.split() if w[0].isupper() or draws.random() > 0.08]
     before = draws.choice(("", "", "Copyright 2021. ", "(c) 2019 The Authors. ", "This file is ", "Released under the ", "This work is licensed under a "))
     return before + " ".join(words) + draws.choice(("", ".", ".", " (see LICENSE).", ", version 2.0.", " 4.0 International License", "-3.0-or-later"))
 
@@ -162,10 +164,11 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def fit_classifier(ordinary: list[str], copies: int = 120, steps: int = 120) -> np.ndarray:
+def fit_classifier(ordinary: list[str], copies: int = 12, steps: int = 120) -> np.ndarray:
     """Weights of a multinomial logistic regression, divided by the temperature that suits held-out examples."""
     draws = random.Random(3)
-    known = [(varied(draws.choice(NOTICES[f]), draws), k) for k, f in enumerate(FAMILIES) for _ in range(copies)]
+    notices = [(n, k) for k, own in enumerate([*NOTICES.values(), OTHERS]) for n in own for _ in range(max(copies, 10 * copies // len(own)))]
+    known = [(varied(n, draws), k) for n, k in notices]
     examples = known + [(t, len(FAMILIES)) for t in ordinary if not find_notices(*read_words(pa.array([t]))[:2], np.zeros(1, int))]
     draws.shuffle(examples)
     hashes, _, first, _ = read_words(pa.array([t for t, _ in examples]))
@@ -192,11 +195,11 @@ PAIRS = np.unique(np.concatenate([pairs for _, pairs in NOTICE_PAIRS]))
 IN_NOTICE = np.array([np.isin(PAIRS, pairs) for _, pairs in NOTICE_PAIRS])
 
 
-def find_notices(hashes: np.ndarray, line: np.ndarray, first_lines: np.ndarray) -> list[tuple[int, int, int]]:
-    """First word, last word and family number of the passages with the word pairs of a notice.
+def find_notices(hashes: np.ndarray, line: np.ndarray, first_lines: np.ndarray) -> list[tuple[int, int, set[int]]]:
+    """First word, last word and possible family numbers of the passages with the word pairs of a notice.
 
     A name needs all of its pairs, a sentence four fifths. Of passages that overlap, the one with the
-    most pairs of its notice counts.
+    most pairs of its notice counts, with the families of all. It is left out if that notice is of no family.
     """
     if len(hashes) < 2:
         return []
@@ -220,12 +223,15 @@ def find_notices(hashes: np.ndarray, line: np.ndarray, first_lines: np.ndarray)
             have = len(set(number[inside].tolist()))
             if have >= least:
                 found.append((-have, int(hits[inside[-1]] - hits[inside[0]]), int(hits[inside[0]]), family))
-    taken, chosen = np.zeros(len(hashes), bool), []
+    taken, chosen = np.full(len(hashes), -1), []
     for _, length, start, family in sorted(found):
-        if not taken[start : start + length + 2].any():
-            taken[start : start + length + 2] = True
-            chosen.append((start, start + length + 1, family))
-    return sorted(c for c in chosen if c[2] < len(FAMILIES))
+        others = set(taken[start : start + length + 2].tolist()) - {-1}
+        for i in others:
+            chosen[i][2].add(family)
+        if not others:
+            taken[start : start + length + 2] = len(chosen)
+            chosen.append((start, start + length + 1, {family}, family))
+    return sorted(((a, b, families) for a, b, families, best in chosen if best < len(FAMILIES)), key=lambda c: c[0])
 
 
 def classifier_for(docs: DataFrame, text_col: str = "text", ordinary: int = 2000) -> np.ndarray:
@@ -253,10 +259,11 @@ def licence_notices(text: Column, weights: np.ndarray, least: float = 0.5) -> Co
             for a, b, _ in notices
         ]
         chances = softmax(class_scores(*features(hashes, passages), weights, len(passages)))
+        named = class_scores(*features(hashes, [(a, b + 1) for a, b, _ in notices]), weights, len(notices))[:, :-1].argmax(axis=1)
         found: list[dict[tuple, float]] = [{} for _ in range(len(texts))]
-        for (start, _, family), chance in zip(notices, chances.astype(float), strict=True):
+        for (start, _, confirmed), family, chance in zip(notices, named.tolist(), chances.astype(float), strict=True):
             sure = float(chance[family] / max(chance[family] + chance[-1], 1e-30))
-            if sure >= least:
+            if sure >= least and family in confirmed:
                 doc = int(np.searchsorted(first_lines, line[start], "right")) - 1
                 key = int(line[start] - first_lines[doc]), FAMILIES[family]
                 found[doc][key] = max(sure, found[doc].get(key, 0.0))

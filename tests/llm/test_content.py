@@ -138,6 +138,8 @@ def test_usual_wordings_of_licence_notices(spark):
     weights = fit_classifier([sentence(draws, "we released the work under the bridge with rights and a story", 25) for _ in range(300)])
     want = {
         "Licensed under the MIT license.": ["MIT"],
+        "Covered by the MIT terms": ["MIT"],
+        "Copying is allowed under the GPL terms, version 2": ["GPL"],
         "The MIT License (MIT)": ["MIT"],
         "SPDX-License-Identifier: GPL-2.0-only": ["GPL"],
         "SPDX-License-Identifier: BSD-2-Clause": ["BSD"],
