@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landspark.config import DEFAULT, Params
+from landspark.operators.hollows import water_levels
 from landspark.operators.zonal import (
     lonlat_shapes,
     mosaic,
@@ -157,6 +158,25 @@ def plot_terrain_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plots").select("plot_id").join(found, "plot_id", "left")
 
 
+def standing_water(plot_sh_lonlat: DataFrame, tiles: DataFrame, pixels: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Depth of standing water per plot that has pixels which can drain: mean, largest, and the share of the plot under water."""
+    ground = pixels.select("col", "row").distinct().join(mosaic(tiles, pixels).select("col", "row", "elevation"), ["col", "row"], "left")
+    depths = water_levels(ground).select("col", "row", (F.col("level") - F.col("elevation")).alias("depth"))
+    w = F.col("coverage")
+    return plot_pixel_weights(plot_sh_lonlat, ["plot_id"], params).join(depths, ["col", "row"]).groupBy("plot_id").agg(
+        (F.sum(w * F.col("depth")) / F.sum(w)).alias("mean_depth_m"),
+        F.max("depth").alias("max_depth_m"),
+        (F.sum(F.when(F.col("depth") > 0, w).otherwise(0.0)) / F.sum(w)).alias("wet_share"),
+    )
+
+
+def plot_flood_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep water would stand on each plot if every hollow of the terrain filled up to its rim; NULL without terrain."""
+    tiles, pixels = read_table(spark, data_dir, "dem_tiles"), read_table(spark, data_dir, "dem_pixels")
+    water = standing_water(_plot_lonlat(spark, data_dir), tiles, pixels)
+    return read_table(spark, data_dir, "plots").select("plot_id").join(water, "plot_id", "left")
+
+
 def zonal_elevation_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain mean and range of the pixels whose centre lies in each plot."""
     plots = read_table(spark, data_dir, "plots")
