@@ -1,6 +1,8 @@
-"""The cell join of shapes."""
+"""How the joins of shapes and the parsing of their geometry are planned."""
 
 from landspark.operators.cells import candidate_pairs
+from landspark.sources.tables import read_table, scheme_features, usable_plots
+from small_tables import infra_row, plot_row, square
 
 
 def test_cells_are_never_sent_whole_to_every_executor(spark, tmp_path, capsys):
@@ -11,3 +13,12 @@ def test_cells_are_never_sent_whole_to_every_executor(spark, tmp_path, capsys):
     pairs.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert pairs.count() == 2500
+
+
+def test_geometry_is_parsed_once_whatever_is_filtered_later(spark, tables, capsys):
+    data = tables(plots=[plot_row(1, square(72.5, 23.5, 0.001))], infra_features=[infra_row(1, square(72.5, 23.5, 0.001), building="yes")])
+    for found in (usable_plots(read_table(spark, data, "plots")), scheme_features(read_table(spark, data, "infra_features"))):
+        found.explain()
+        filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+        assert filters and not any("from_json" in line for line in filters)
+        assert found.count() == 1
