@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landspark.config import DEFAULT, Params
 from landspark.functions import geojson as gj
-from landspark.operators.cells import candidate_pairs
+from landspark.operators.cells import candidate_pairs, guarded
 from landspark.operators.intersection import pair_overlap_area
 from landspark.operators.measure import feature_measures, lonlat_extent
 from landspark.operators.edges import projected_edges
@@ -22,6 +22,9 @@ def overlap_pairs_frame(plots: DataFrame, min_overlap_sqm: float = 0.01, params:
     """Pairs of plots of one scheme whose areas overlap by at least ``min_overlap_sqm``."""
     sh = materialize(shapes(usable_plots(plots), "plot_id", ["scheme_id"], params).select("plot_id", "scheme_id", *BOX))
     c = candidate_pairs(sh, sh, ["scheme_id"], params.cell_m, left_id="plot_id", right_id="plot_id").where(F.col("l_plot_id") < F.col("r_plot_id"))
+    # two plots share no more than their boxes do, so neighbours that only touch mostly end here
+    shared = [F.least("l_" + hi, "r_" + hi) - F.greatest("l_" + lo, "r_" + lo) for lo, hi in (("xmin", "xmax"), ("ymin", "ymax"))]
+    c = c.where(guarded(shared[0] * shared[1] >= 0.99 * min_overlap_sqm))
     pairs = c.select(
         "scheme_id",
         F.col("l_plot_id").alias("plot_a"),

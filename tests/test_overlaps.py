@@ -45,3 +45,8 @@ def test_wide_plot_pairs_through_id_join(spark):
     area = {r.plot_id: r.area_sqm for r in measures.plot_area_frame(df).collect()}
     got = {(r.plot_a, r.plot_b): r.overlap_sqm for r in overlaps.overlap_pairs_frame(df).collect()}
     assert set(got) == {(1, 2)} and got[(1, 2)] == pytest.approx(area[2], rel=1e-9)
+
+
+def test_pairs_are_joined_once(plots, capsys):
+    overlaps.overlap_pairs_frame(plots).explain()
+    assert sum("SortMergeJoin" in line and "cx" in line for line in capsys.readouterr().out.splitlines()) == 1
