@@ -1,6 +1,7 @@
 """How the joins of shapes and the parsing of their geometry are planned."""
 
 from landspark.operators.cells import candidate_pairs
+from landspark.operators.zonal import lonlat_shapes, pixel_centres_in, plot_pixel_weights
 from landspark.sources.tables import read_table, scheme_features, usable_plots
 from small_tables import infra_row, plot_row, square
 
@@ -22,3 +23,12 @@ def test_geometry_is_parsed_once_whatever_is_filtered_later(spark, tables, capsy
         filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
         assert filters and not any("from_json" in line for line in filters)
         assert found.count() == 1
+
+
+def test_pixels_under_plots_are_never_sent_whole_to_every_executor(spark, tables, capsys):
+    data = tables(plots=[plot_row(1, square(72.5, 23.5, 0.001))])
+    shapes = lonlat_shapes(usable_plots(read_table(spark, data, "plots")), ["plot_id"])
+    ground = spark.range(3).selectExpr("int(261000 + id) AS col", "84600 AS row")
+    for pixels in (plot_pixel_weights(shapes, ["plot_id"]), pixel_centres_in(shapes, ["plot_id"])):
+        pixels.join(ground, ["col", "row"]).explain()
+        assert "Broadcast" not in capsys.readouterr().out
