@@ -39,7 +39,7 @@ def turned(shapes: DataFrame, zones: DataFrame) -> DataFrame:
     """``shapes`` with the longitudes of ``parts`` moved by their scheme's ``turn``; schemes without one drop out."""
     turn = lambda p: F.array(p[0] + F.col("turn"), p[1])
     parts = F.transform("parts", lambda rings: F.transform(rings, lambda ring: F.transform(ring, turn)))
-    return shapes.join(zones.select("scheme_id", "turn"), "scheme_id").withColumn("parts", parts).select(*shapes.columns)
+    return shapes.join(F.broadcast(zones.select("scheme_id", "turn")), "scheme_id").withColumn("parts", parts).select(*shapes.columns)
 
 
 class ZonedSchemes:

@@ -1,7 +1,17 @@
 """How the joins of shapes and the parsing of their geometry are planned."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from landspark.operators.cells import candidate_pairs
+from landspark.operators.coverage import metric_polygons, union_within
+from landspark.operators.measure import shape_areas
+from landspark.operators.median import exact_median
 from landspark.operators.zonal import lonlat_shapes, pixel_centres_in, plot_pixel_weights
+from landspark.plans.alignment import Alignment, aligned_plots_frame
+from landspark.plans.frontage import outer_borders
+from landspark.plans.hull import features_touching_hull, hull_of_usable
+from landspark.plans.refresh import changes
 from landspark.sources.tables import read_table, scheme_features, usable_plots
 from small_tables import infra_row, plot_row, square
 
@@ -32,3 +42,20 @@ def test_pixels_under_plots_are_never_sent_whole_to_every_executor(spark, tables
     for pixels in (plot_pixel_weights(shapes, ["plot_id"]), pixel_centres_in(shapes, ["plot_id"])):
         pixels.join(ground, ["col", "row"]).explain()
         assert "Broadcast" not in capsys.readouterr().out
+
+
+def _small_scheme(spark, tables):
+    """Usable plots and features of a scheme with one plot and a road on it."""
+    road = '{"type": "LineString", "coordinates": [[72.5, 23.5005], [72.501, 23.5005]]}'
+    data = tables(plots=[plot_row(1, square(72.5, 23.5, 0.001))], infra_features=[infra_row(1, road, highway="residential")])
+    return read_table(spark, data, "plots"), read_table(spark, data, "infra_features")
+
+
+@pytest.mark.parametrize("moved", [aligned_plots_frame, Alignment.moved_shapes, outer_borders])
+def test_plots_are_never_sent_to_the_shift_of_their_scheme(spark, tables, capsys, moved):
+    found = moved(Alignment(*_small_scheme(spark, tables)))
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert found.select("plot_id").distinct().count() == 1
