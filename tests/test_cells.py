@@ -59,3 +59,12 @@ def test_plots_are_never_sent_to_the_shift_of_their_scheme(spark, tables, capsys
     plan = capsys.readouterr().out
     assert "BuildRight" in plan and "BuildLeft" not in plan
     assert found.select("plot_id").distinct().count() == 1
+
+
+def test_values_are_never_sent_to_the_brackets_of_their_median(spark, tmp_path, capsys):
+    spark.range(9).selectExpr("1 AS g", "double(id) AS v").write.parquet(str(tmp_path / "values"))
+    found = exact_median(spark.read.parquet(str(tmp_path / "values")), ["g"], "v", "m")
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin [g#" in line]
+    assert joins and "BuildLeft" not in joins[0] and "BuildLeft" not in joins[-1]
+    assert found.first()["m"] == 4.0
