@@ -68,3 +68,13 @@ def test_values_are_never_sent_to_the_brackets_of_their_median(spark, tmp_path,
     joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin [g#" in line]
     assert joins and "BuildLeft" not in joins[0] and "BuildLeft" not in joins[-1]
     assert found.first()["m"] == 4.0
+
+
+def test_features_are_never_sent_to_the_hull_of_their_scheme(spark, tables, capsys):
+    plots, infra = _small_scheme(spark, tables)
+    few = scheme_features(infra).limit(1)  # looks smaller than the hulls
+    found = features_touching_hull(few, hull_of_usable(usable_plots(plots)))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert found.count() == 1
