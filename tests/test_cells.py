@@ -78,3 +78,12 @@ def test_features_are_never_sent_to_the_hull_of_their_scheme(spark, tables, caps
     plan = capsys.readouterr().out
     assert "BuildRight" in plan and "BuildLeft" not in plan
     assert found.count() == 1
+
+
+def test_pieces_of_polygons_are_never_sent_whole_to_every_executor(spark, tables, capsys):
+    polygons = metric_polygons(usable_plots(_small_scheme(spark, tables)[0]), ["plot_id", "scheme_id"])
+    found = union_within(polygons, polygons, ["scheme_id"], ["plot_id"])
+    capsys.readouterr()
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.count() == 1
