@@ -87,3 +87,10 @@ def test_pieces_of_polygons_are_never_sent_whole_to_every_executor(spark, tables
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert found.count() == 1
+
+
+def test_areas_are_never_sent_whole_to_every_executor(spark, capsys):
+    edges = F.expr("array(named_struct('x1', 0D, 'y1', 0D, 'x2', 1D, 'y2', 0D))").alias("edges")
+    shapes = spark.range(3).select("id", edges, F.lit(0.0).alias("xmin"), F.lit(0.0).alias("ymin"))
+    spark.range(3).join(shape_areas(shapes, "id"), "id", "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
