@@ -94,3 +94,12 @@ def test_areas_are_never_sent_whole_to_every_executor(spark, capsys):
     shapes = spark.range(3).select("id", edges, F.lit(0.0).alias("xmin"), F.lit(0.0).alias("ymin"))
     spark.range(3).join(shape_areas(shapes, "id"), "id", "left").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_results_are_never_sent_whole_to_every_executor(spark, capsys):
+    row = "id AS plot_id, 1L AS scheme_id, 'plan' AS source, 'Built' AS plot_status, 'Adequate' AS road_anomaly, 1D AS area_sqm, 2D AS elev_mean"
+    results = spark.range(3).selectExpr(*row.split(", "))
+    found = changes(results, results, results.select("plot_id", "scheme_id", "source"))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["change"] for r in found.collect()] == ["same"] * 3
