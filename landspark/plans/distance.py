@@ -34,9 +34,9 @@ def nearest_road_distance(plot_sh: DataFrame, road_sh: DataFrame, params: Params
     served = road_sh.select("scheme_id").distinct()
     remaining = materialize(plot_sh.join(served, "scheme_id", "left_semi"))
     inside = materialize(roads_inside(remaining, road_sh, params).dropDuplicates(["plot_id"]))
-    remaining = materialize(remaining.join(inside, "plot_id", "left_anti"))
+    remaining = materialize(remaining.join(inside.hint("merge"), "plot_id", "left_anti"))
     close = materialize(nearest_roads(remaining, road_sh, params.search_radius_m, params).select("plot_id", "scheme_id", "distance_m"))
-    far = nearest_road_anywhere(materialize(remaining.join(close, "plot_id", "left_anti")), road_sh, params)
+    far = nearest_road_anywhere(materialize(remaining.join(close.hint("merge"), "plot_id", "left_anti")), road_sh, params)
     return inside.unionByName(close).unionByName(far)
 
 
