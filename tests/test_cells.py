@@ -9,6 +9,7 @@ from landspark.operators.measure import shape_areas
 from landspark.operators.median import exact_median
 from landspark.operators.zonal import lonlat_shapes, pixel_centres_in, plot_pixel_weights
 from landspark.plans.alignment import Alignment, aligned_plots_frame
+from landspark.plans.enrichment import building_height_profile
 from landspark.plans.frontage import outer_borders
 from landspark.plans.hull import features_touching_hull, hull_of_usable
 from landspark.plans.refresh import changes
@@ -103,3 +104,14 @@ def test_results_are_never_sent_whole_to_every_executor(spark, capsys):
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [r["change"] for r in found.collect()] == ["same"] * 3
+
+
+def test_heights_of_features_are_never_sent_whole_to_every_executor(spark, tables, capsys):
+    house = square(72.5, 23.5, 0.001)
+    data = tables(plots=[plot_row(1, house)], infra_features=[infra_row(1, house, building="yes", height="6")])
+    found = building_height_profile(spark, data)
+    capsys.readouterr()
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [scheme_id#" in line and "Inner" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+    assert found.first()["mean_height_m"] == 6.0
