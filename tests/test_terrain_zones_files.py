@@ -103,6 +103,21 @@ def test_a_rerun_replaces_the_outputs_of_its_files_only(spark, tmp_path):
     assert spark.read.text(f"{tmp_path}/out/building_map_layer").count() == 2
 
 
+def test_files_of_a_scheme_share_its_features(spark):
+    at = {"a": [(72.5, 23.5)], "b": [(72.51, 23.5)], "c": [(72.52, 23.5), (72.52, 23.51)], "d": [(72.53, 23.5)]}  # of c, a road passes between the plots
+    plans = [(f, i, 1, None, square(x, y, S)) for f, plots in at.items() for i, (x, y) in enumerate(plots)]
+    plans = spark.createDataFrame(plans, "file_name string, plot_id long, scheme_id long, crs string, geometry string")
+    infra = [infra_row(i, square(x + S / 4, 23.5 + S / 4, S / 4), building="yes") for i, x in enumerate((72.5, 72.51))]
+    infra += [infra_row(5, line((72.5201, 23.505), (72.5203, 23.505)), highway="path"), infra_row(6, line((72.5, 23.5002), (72.5004, 23.5002)), highway="path")]
+    run = FileRun(plans, spark.createDataFrame(infra, INFRA_SCHEMA), *plane(spark))
+    buildings, roads, _ = run.features
+    assert (buildings.count(), roads.count()) == (2, 1)  # not all of them for each file
+    status = {(r.file_name, r.plot_id): r.plot_status for r in run.named(run.rows()).collect()}
+    assert status == {("a", 0): "Built", ("b", 0): "Built", ("c", 0): "Vacant", ("c", 1): "Vacant", ("d", 0): "Vacant"}
+    report = {r.file_name: r.status for r in run.named(run.alignment.report()).collect()}
+    assert report == {"a": "validated", "b": "skipped", "c": "failed", "d": "skipped"}
+
+
 def test_a_long_segment_reaches_few_cells_beside_its_own(spark):
     ends = "array(named_struct('x1', 10.0D, 'y1', -5.0D, 'x2', 5010.0D, 'y2', 4995.0D))"
     pieces = segments_of(spark.sql(f"SELECT 1 AS id, {ends} AS edges"), "id", [])
