@@ -10,6 +10,7 @@ from landspark.operators.median import exact_median
 from landspark.operators.zonal import lonlat_shapes, pixel_centres_in, plot_pixel_weights
 from landspark.plans.alignment import Alignment, aligned_plots_frame
 from landspark.plans.enrichment import building_height_profile
+from landspark.plans.enrichment import classify
 from landspark.plans.frontage import outer_borders
 from landspark.plans.hull import features_touching_hull, hull_of_usable
 from landspark.plans.refresh import changes
@@ -115,3 +116,13 @@ def test_heights_of_features_are_never_sent_whole_to_every_executor(spark, table
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join [scheme_id#" in line and "Inner" in line]
     assert joins and not any("Broadcast" in line for line in joins)
     assert found.first()["mean_height_m"] == 6.0
+
+
+def test_counts_of_plots_are_never_sent_whole_to_every_executor(spark, tmp_path, capsys):
+    for name, row in {"plots": "id AS plot_id, 1 AS scheme_id", "counts": "id AS plot_id, 1 AS building_count", "lengths": "id AS plot_id, 9.0D AS road_length_m"}.items():
+        spark.range(5).selectExpr(*row.split(", ")).write.parquet(f"{tmp_path}/{name}")
+    plots, counts, lengths = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("plots", "counts", "lengths"))
+    found = classify(plots, counts, lengths, plots.select("scheme_id").distinct())
+    found.explain()
+    assert "BroadcastHashJoin [plot_id" not in capsys.readouterr().out
+    assert [r.road_anomaly for r in found.collect()] == ["Adequate"] * 5
