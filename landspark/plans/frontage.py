@@ -28,7 +28,7 @@ def frontage_frame(alignment: Alignment, roads: DataFrame, distance: float = 10.
     e = F.col("edges")[0]
     around = borders.groupBy("plot_id", "scheme_id").agg(F.sum(F.hypot(e.x2 - e.x1, e.y2 - e.y1)).alias("perimeter_m"))
     found = road_frontage(borders, roads, distance, alignment.params)
-    return around.join(found, "plot_id", "left").select("plot_id", "scheme_id", "perimeter_m", F.coalesce("frontage_m", F.lit(0.0)).alias("frontage_m"))
+    return around.join(found.hint("merge"), "plot_id", "left").select("plot_id", "scheme_id", "perimeter_m", F.coalesce("frontage_m", F.lit(0.0)).alias("frontage_m"))
 
 
 def plot_road_frontage(spark: SparkSession, data_dir: str) -> DataFrame:
