@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from landspark.functions.geojson import ring_is_ccw
 from landspark.operators.cells import candidate_pairs
 from landspark.operators.coverage import metric_polygons, union_within
 from landspark.operators.measure import shape_areas
@@ -37,6 +38,14 @@ def test_geometry_is_parsed_once_whatever_is_filtered_later(spark, tables, capsy
         assert found.count() == 1
 
 
+def test_lowest_corner_of_a_ring_is_found_once(spark, capsys):
+    rings = spark.createDataFrame([([[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]],), ([[0.0, 0.0], [1.0, 1.0], [1.0, 0.0], [0.0, 0.0]],)], "ring array<array<double>>")
+    found = rings.select(ring_is_ccw(F.col("ring")).alias("ccw"))
+    found.explain()
+    assert capsys.readouterr().out.count("array_min(") == 1
+    assert [r.ccw for r in found.collect()] == [True, False]
+
+
 def test_pixels_under_plots_are_never_sent_whole_to_every_executor(spark, tables, capsys):
     data = tables(plots=[plot_row(1, square(72.5, 23.5, 0.001))])
     shapes = lonlat_shapes(usable_plots(read_table(spark, data, "plots")), ["plot_id"])
