@@ -8,7 +8,7 @@ from landspark.operators.cells import candidate_pairs
 from landspark.operators.coverage import metric_polygons, union_within
 from landspark.operators.measure import shape_areas
 from landspark.operators.median import exact_median
-from landspark.operators.zonal import lonlat_shapes, pixel_centres_in, plot_pixel_weights
+from landspark.operators.zonal import column_pieces, lonlat_shapes, pixel_centres_in, plot_pixel_weights
 from landspark.plans.alignment import Alignment, aligned_plots_frame
 from landspark.plans.enrichment import building_height_profile
 from landspark.plans.enrichment import classify
@@ -55,6 +55,18 @@ def test_pixels_under_plots_are_never_sent_whole_to_every_executor(spark, tables
         assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_a_pixel_meets_only_the_edges_of_its_column(spark):
+    # a strip 100 pixels wide with a corner at every half pixel
+    n = 200
+    edges = [(i / 7200, 0.0, (i + 1) / 7200, 0.0) for i in range(n)] + [(n / 7200, 0.0, n / 7200, 1 / 7200)]
+    edges += [((i + 1) / 7200, 1 / 7200, i / 7200, 1 / 7200) for i in reversed(range(n))] + [(0.0, 1 / 7200, 0.0, 0.0)]
+    strip = spark.createDataFrame([(1, edges, 0.0, 0.0, n / 7200, 1 / 7200)], "plot_id int, edges array<struct<x1 double, y1 double, x2 double, y2 double>>, xmin double, ymin double, xmax double, ymax double")
+    assert strip.select(F.size(column_pieces(F.col("edges"), F.lit(50), 3600))).first()[0] <= 6
+    found = plot_pixel_weights(strip, ["plot_id"]).where("coverage > 1e-6").collect()
+    assert sorted(r.col for r in found) == list(range(100))
+    assert all(abs(r.coverage - 0.5) < 1e-9 for r in found)
+
+
 def _small_scheme(spark, tables):
     """Usable plots and features of a scheme with one plot and a road on it."""
     road = '{"type": "LineString", "coordinates": [[72.5, 23.5005], [72.501, 23.5005]]}'
